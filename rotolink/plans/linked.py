@@ -7,6 +7,7 @@ reach the Parquet scans or as semi-joins against small key tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,24 +37,45 @@ LINKED_PITCHING_COLUMNS = [
 
 @dataclass(frozen=True)
 class Scope:
-    """Which slots and lines a job covers; everything when all fields are None."""
+    """Which slots and lines a job covers; everything when all fields are None.
 
-    period: Period | None = None
+    ``day_periods`` restricts slots and lines; ``start``/``end`` bound the line
+    dates for scan pruning; ``pairs`` is a DataFrame of (league_id, day_period).
+    """
+
+    day_periods: tuple[int, ...] | None = None
+    start: dt.date | None = None
+    end: dt.date | None = None
     leagues: tuple[str, ...] | None = None
-    pairs: DataFrame | None = None  # (league_id, day_period) to cover
+    pairs: DataFrame | None = None
+
+    @property
+    def is_partial(self) -> bool:
+        return self.day_periods is not None or self.pairs is not None
 
 
 def scope_for(inputs: Inputs, period_type: str = "week", period: int | None = None,
-              leagues=None, pairs: DataFrame | None = None, whole_season: bool = False) -> Scope:
-    """Build a scope; a period is validated against the calendar unless ``whole_season``."""
-    resolved = None if whole_season else resolve_period(inputs.calendar, period_type, period)
-    return Scope(resolved, tuple(leagues) if leagues is not None else None, pairs)
+              leagues=None, pairs: DataFrame | None = None) -> Scope:
+    """Scope of one validated day or week, optionally for chosen leagues only."""
+    p: Period = resolve_period(inputs.calendar, period_type, period)
+    return Scope(p.day_periods, p.start, p.end, tuple(leagues) if leagues is not None else None, pairs)
+
+
+def weeks_scope(inputs: Inputs, weeks) -> Scope:
+    """Scope of the day periods of the given weeks (unknown weeks simply cover nothing)."""
+    rows = (
+        inputs.calendar.where(F.col("week_period").isin(list(weeks)))
+        .agg(F.collect_set("day_period").alias("days"), F.min("cal_date").alias("lo"),
+             F.max("cal_date").alias("hi"))
+        .first()
+    )
+    return Scope(tuple(sorted(rows["days"])), rows["lo"], rows["hi"])
 
 
 def scoped_slots(inputs: Inputs, scope: Scope) -> DataFrame:
     slots = inputs.roster_slots
-    if scope.period is not None:
-        slots = slots.where(F.col("day_period").isin(list(scope.period.day_periods)))
+    if scope.day_periods is not None:
+        slots = slots.where(F.col("day_period").isin(list(scope.day_periods)))
     if scope.leagues is not None:
         slots = slots.where(F.col("league_id").isin(list(scope.leagues)))
     if scope.pairs is not None:
@@ -64,11 +86,13 @@ def scoped_slots(inputs: Inputs, scope: Scope) -> DataFrame:
 
 def scoped_lines(lines: DataFrame, inputs: Inputs, scope: Scope) -> DataFrame:
     """Lines with their day period and week, restricted to the scope's day periods."""
-    if scope.period is not None:
-        lines = lines.where(F.col("stat_date").between(F.lit(scope.period.start), F.lit(scope.period.end)))
+    if scope.start is not None:
+        lines = lines.where(F.col("stat_date") >= F.lit(scope.start))
+    if scope.end is not None:
+        lines = lines.where(F.col("stat_date") <= F.lit(scope.end))
     dated = line_ops.attach_periods(lines, inputs.calendar)
-    if scope.period is not None:
-        dated = dated.where(F.col("day_period").isin(list(scope.period.day_periods)))
+    if scope.day_periods is not None:
+        dated = dated.where(F.col("day_period").isin(list(scope.day_periods)))
     if scope.pairs is not None:
         days = scope.pairs.select("day_period").distinct()
         dated = dated.join(days, "day_period", "left_semi")
@@ -90,7 +114,7 @@ def pitching_lines_with_holds(inputs: Inputs, scope: Scope) -> DataFrame:
     """Pitching lines with derivations and ``HLD`` from the pitches of their game dates."""
     dated = scoped_lines(inputs.pitching_lines, inputs, scope)
     derived = line_ops.with_pitching_derivations(dated.select("day_period", *line_ops.PITCHING_LINE_COLUMNS))
-    if scope.period is None and scope.pairs is None:
+    if not scope.is_partial:
         pitches = inputs.pitches()
     else:
         lo, hi = candidate_date_bounds(derived)
@@ -128,3 +152,17 @@ def linked_pitching_rows(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
     linked = link_slots(role_slots(inputs, scope, "pitcher"), pitching_copies(inputs, scope))
     linked = linked.withColumn("hold_candidate", F.coalesce(F.col("hold_candidate"), F.lit(0)))
     return linked.select(*LINKED_PITCHING_COLUMNS)
+
+
+def role_links(inputs: Inputs, scope: Scope, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(slots of the role, player-day links) for ``kind`` 'batting' or 'pitching'.
+
+    Audits work on the player-day links, which do not grow with the number of
+    leagues, and join the slots only to the rows they report.
+    """
+    from rotolink.operators.linkage import player_day_links, player_days
+
+    role = "batter" if kind == "batting" else "pitcher"
+    slots = role_slots(inputs, scope, role)
+    lines = batting_copies(inputs, scope) if kind == "batting" else pitching_copies(inputs, scope)
+    return slots, player_day_links(player_days(slots), lines)
