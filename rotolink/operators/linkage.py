@@ -65,10 +65,18 @@ def player_day_links(pdays: DataFrame, lines: DataFrame) -> DataFrame:
     return pdays.join(matches, PLAYER_DAY, "left")
 
 
-def link_slots(slots: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per (slot, matching line copy); a slot without a match gives one row."""
-    links = player_day_links(player_days(slots), lines).drop("roster_name")
-    return slots.join(links, PLAYER_DAY, "inner")
+def link_slots(slots: DataFrame, lines: DataFrame, pdays: DataFrame | None = None) -> DataFrame:
+    """One row per (slot, matching line copy); a slot without a match gives one row.
+
+    ``pdays`` may be given when it is cheaper to derive than from ``slots``
+    (for instance from raw slots, without collapsing repeated fetches); it then
+    supplies ``roster_name``.
+    """
+    if pdays is None:
+        links = player_day_links(player_days(slots), lines).drop("roster_name")
+        return slots.join(links, PLAYER_DAY, "inner")
+    links = player_day_links(pdays, lines)
+    return slots.drop("roster_name").join(links, PLAYER_DAY, "inner")
 
 
 def link_matched_only(slots: DataFrame, lines: DataFrame) -> DataFrame:

@@ -87,3 +87,19 @@ def linkage_slots(slots: DataFrame, teams: DataFrame, players: DataFrame, role:
     return act.join(names, "player_id", "left").select(
         *SLOT_KEY, "team_name", "player_id", "position", "roster_name"
     )
+
+
+def linkage_player_days(slots: DataFrame, teams: DataFrame, players: DataFrame, role: str) -> DataFrame:
+    """Distinct (day_period, player_id, roster_name) of active slots of one role on listed teams.
+
+    Derived from the raw slots with a semi-join: repeated fetches only repeat
+    player-days, so no full-row de-duplication of the large table is needed.
+    """
+    role_cond = is_pitcher_slot() if role == "pitcher" else ~is_pitcher_slot()
+    listed = slots.where(is_active() & role_cond).join(
+        teams.select("league_id", "team_id"), ["league_id", "team_id"], "left_semi"
+    )
+    days = listed.select("day_period", "player_id").distinct()
+    return days.join(players.select("player_id", "roster_name"), "player_id", "left").select(
+        "day_period", "player_id", "roster_name"
+    )

@@ -48,16 +48,20 @@ def _resum(names: list[str]) -> list[Column]:
     return [F.sum(n).alias(n) for n in names]
 
 
-def player_day_totals(slots: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
+def player_day_totals(pdays: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
     """Summed line columns per linked player-day (NULL sums where nothing linked)."""
     terms = _batting_line_terms() if kind == "batting" else _pitching_line_terms()
-    links = player_day_links(player_days(slots), lines)
+    links = player_day_links(pdays, lines)
     return links.groupBy(*PLAYER_DAY).agg(*_sums(terms))
 
 
-def team_totals(slots: DataFrame, lines: DataFrame, kind: str, by: list[str]) -> DataFrame:
-    """Sums per team and the ``by`` columns of the slots (e.g. ``week_period``)."""
-    totals = player_day_totals(slots, lines, kind)
+def team_totals(slots: DataFrame, lines: DataFrame, kind: str, by: list[str],
+                pdays: DataFrame | None = None) -> DataFrame:
+    """Sums per team and the ``by`` columns of the slots (e.g. ``week_period``).
+
+    ``pdays`` (day_period, player_id, roster_name) defaults to the slots' own.
+    """
+    totals = player_day_totals(pdays if pdays is not None else player_days(slots), lines, kind)
     names = [c for c in totals.columns if c not in PLAYER_DAY]
     carried = [*TEAM_KEY, *(c for c in by if c not in PLAYER_DAY), *PLAYER_DAY]
     joined = slots.select(*carried).join(totals, PLAYER_DAY, "inner")

@@ -103,6 +103,16 @@ def role_slots(inputs: Inputs, scope: Scope, role: str) -> DataFrame:
     return roster_ops.linkage_slots(scoped_slots(inputs, scope), inputs.teams, inputs.players, role)
 
 
+def role_team_slots(inputs: Inputs, scope: Scope, role: str) -> DataFrame:
+    """Active slots of one role with team name, without directory columns."""
+    act = roster_ops.active_slots(scoped_slots(inputs, scope), inputs.teams)
+    return act.where(F.col("role") == F.lit(role)).select(*SLOT_KEY, "team_name", "player_id", "position")
+
+
+def role_player_days(inputs: Inputs, scope: Scope, role: str) -> DataFrame:
+    return roster_ops.linkage_player_days(scoped_slots(inputs, scope), inputs.teams, inputs.players, role)
+
+
 def batting_copies(inputs: Inputs, scope: Scope) -> DataFrame:
     """Mapped, name-cleaned batting line copies keyed by day period."""
     dated = scoped_lines(inputs.batting_lines, inputs, scope)
@@ -144,12 +154,14 @@ def pitching_copies(inputs: Inputs, scope: Scope) -> DataFrame:
 
 
 def linked_batting_rows(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    linked = link_slots(role_slots(inputs, scope, "batter"), batting_copies(inputs, scope))
+    linked = link_slots(role_team_slots(inputs, scope, "batter"), batting_copies(inputs, scope),
+                        role_player_days(inputs, scope, "batter"))
     return linked.select(*LINKED_BATTING_COLUMNS)
 
 
 def linked_pitching_rows(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    linked = link_slots(role_slots(inputs, scope, "pitcher"), pitching_copies(inputs, scope))
+    linked = link_slots(role_team_slots(inputs, scope, "pitcher"), pitching_copies(inputs, scope),
+                        role_player_days(inputs, scope, "pitcher"))
     linked = linked.withColumn("hold_candidate", F.coalesce(F.col("hold_candidate"), F.lit(0)))
     return linked.select(*LINKED_PITCHING_COLUMNS)
 
@@ -165,4 +177,4 @@ def role_links(inputs: Inputs, scope: Scope, kind: str) -> tuple[DataFrame, Data
     role = "batter" if kind == "batting" else "pitcher"
     slots = role_slots(inputs, scope, role)
     lines = batting_copies(inputs, scope) if kind == "batting" else pitching_copies(inputs, scope)
-    return slots, player_day_links(player_days(slots), lines)
+    return slots, player_day_links(role_player_days(inputs, scope, role), lines)
