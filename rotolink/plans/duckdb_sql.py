@@ -443,3 +443,14 @@ LINKED_SLOT_PARTITION_CHECK_SQL = _with_both("""
   FROM role_slots r
 )
 SELECT * FROM counts WHERE (bat_rows > 0) = (pitch_rows > 0)""".replace(", counts AS", "SELECT * FROM (WITH counts AS", 1) + ")")
+
+LANDED_BATTING_CSV_SQL = f"SELECT stat_date, stat_name, mlb_id, {BAT_COUNTS} FROM batting_lines"
+
+LINKED_BATTING_MATCHED_SQL = LINKED_BATTING_CTES + "\nSELECT * FROM linked_bat WHERE stat_date IS NOT NULL"
+LINKED_PITCHING_MATCHED_SQL = LINKED_PITCHING_CTES + "\nSELECT * FROM linked_pitch_hld WHERE stat_date IS NOT NULL"
+WEEKLY_BATTING_MATCHED_SQL = (
+    LINKED_BATTING_CTES + "," + _bat_totals("stat_date IS NOT NULL", "week_period") + _bat_card("week_period")
+)
+WEEKLY_PITCHING_MATCHED_SQL = (
+    LINKED_PITCHING_CTES + "," + _pitch_totals("stat_date IS NOT NULL", "week_period") + _pitch_card("week_period")
+)
