@@ -132,3 +132,30 @@ def test_pitch_scan_is_pruned(spark, data_dir):
     df = jobs.pitch_events(spark, f"{data_dir}/sf0.001", "week", 3)
     plan = _plan(df)
     assert "PushedFilters" in plan and "game_date" in plan.split("PushedFilters")[1][:300]
+
+
+def test_refresh_empties_partition_that_lost_its_rows(spark, root, tmp_path):
+    table = str(tmp_path / "linked")
+    both = spark.createDataFrame([("L1", 171), ("L2", 171)], "league_id STRING, day_period INT")
+    # A second league (made up for the test) whose roster later turns inactive.
+    changed = str(tmp_path / "changed")
+    for t in ["calendar", "players", "crosswalk", "batting_lines", "pitching_lines", "pitches"]:
+        spark.read.parquet(f"{root}/{t}.parquet").write.parquet(f"{changed}/{t}.parquet")
+    teams = spark.read.parquet(f"{root}/teams.parquet")
+    slots = spark.read.parquet(f"{root}/roster_slots.parquet")
+    l2_teams = teams.withColumn("league_id", F.lit("L2")).withColumn("team_id", F.concat(F.lit("m"), "team_id"))
+    l2_slots = slots.withColumn("league_id", F.lit("L2")).withColumn("team_id", F.concat(F.lit("m"), "team_id"))
+    teams.unionByName(l2_teams).write.parquet(f"{changed}/teams.parquet")
+    slots.unionByName(l2_slots).write.parquet(f"{changed}/roster_slots.parquet")
+    first = upsert.refresh_linked_batting(spark, changed, table, both)
+    assert first.where(F.col("league_id") == "L2").count() == 7
+    inactive = f"{tmp_path}/inactive"
+    for t in ["calendar", "players", "crosswalk", "batting_lines", "pitching_lines", "pitches", "teams"]:
+        spark.read.parquet(f"{changed}/{t}.parquet").write.parquet(f"{inactive}/{t}.parquet")
+    spark.read.parquet(f"{changed}/roster_slots.parquet").withColumn(
+        "status", F.when(F.col("league_id") == "L2", F.lit("RESERVE")).otherwise(F.col("status"))
+    ).write.parquet(f"{inactive}/roster_slots.parquet")
+    only_l2 = spark.createDataFrame([("L2", 171)], "league_id STRING, day_period INT")
+    after = upsert.refresh_linked_batting(spark, inactive, table, only_l2)
+    assert after.where(F.col("league_id") == "L2").count() == 0
+    assert after.where(F.col("league_id") == "L1").count() == 7
