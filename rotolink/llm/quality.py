@@ -22,7 +22,7 @@ MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 BUCKETS = 1 << 16
 # Mean log ratio per hashed item from which a text is kept.
-KEPT_FROM = -0.5
+KEPT_FROM = -0.2
 # Trusted documents that the target's multinomial is counted from.
 TRUSTED_DOCUMENTS = 10_000
 
@@ -45,22 +45,22 @@ def base_counts(docs: DataFrame) -> DataFrame:
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     windows = F.when(n >= WINDOW, F.transform(
         F.slice("hashes", F.lit(1), n - (WINDOW - 1)),
-        lambda _, i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]))).otherwise(F.array().cast("array<long>"))
+        lambda first, i: F.xxhash64(first, *[F.get("hashes", i + k) for k in range(1, WINDOW)]))).otherwise(F.array().cast("array<long>"))
     counted = (
         docs.withColumn("n_words", n.cast("long"))
-        .withColumn("word_chars", F.length(F.regexp_replace(text, BLANKS, "")).cast("long"))
-        .withColumn("n_symbols", F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long"))
+        .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
+        .withColumn("n_symbols", (F.size(F.split(text, "[#*$%&|<>]")) - 1).cast("long"))
         .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
         .withColumn("hashes", hashes)
         .withColumn("windows", windows)
     )
     # Windows in order of hash, then place: equal neighbours are repeats.
-    placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    placed = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     last = F.size("placed") - 1
     repeated = F.filter("placed", lambda one, k: (
         (k > 0) & (F.get("placed", F.greatest(k - 1, F.lit(0)))["h"] == one["h"])
         | (k < last) & (F.get("placed", k + 1)["h"] == one["h"])))
-    starts = F.array_sort(F.transform(repeated, lambda one: one["i"]))
+    starts = F.sort_array(F.transform(repeated, lambda one: one["i"]))
     # Each repeated window adds the words that the one before it does not cover.
     covered = F.aggregate("starts", F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("at")), lambda done, i: F.struct(
         (done["n"] + F.least(F.lit(WINDOW), i - done["at"])).alias("n"), i.alias("at")))["n"]
@@ -86,7 +86,7 @@ def items(hashes: str) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(bucket, weight): log of the smoothed share of each bucket in trusted texts over that in all texts.
+    """One row with an array: for each bucket the log of its smoothed share in trusted texts over that in all texts.
 
     ``docs`` has doc_id and hashes; ``trusted`` lists at most TRUSTED_DOCUMENTS ids.
     """
@@ -95,31 +95,29 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     counts = (marked.select(F.col("_trusted_id").isNotNull().cast("long").alias("target"),
                             F.explode(items("hashes")).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("target").alias("target")))
-    total = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
-
-    def share(count: str, total_count: str) -> Column:
-        return (F.col(count) + 1) / (F.col(total_count) + BUCKETS)
-
-    return counts.join(F.broadcast(total)).where("all_target > 0").select(
-        "bucket", F.log(share("target", "all_target") / share("raw", "all_raw")).alias("weight"))
+    # All buckets, seen or not, in one array of fixed length.
+    every = docs.sparkSession.range(BUCKETS).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
+    one = every.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"), F.sort_array(F.collect_list(
+        F.struct("bucket", F.coalesce("target", F.lit(0)).alias("target"), F.coalesce("raw", F.lit(0)).alias("raw")))).alias("each"))
+    ratio = F.transform("each", lambda b: F.log(
+        (b["target"] + 1) / (F.col("all_target") + BUCKETS) / ((b["raw"] + 1) / (F.col("all_raw") + BUCKETS))))
+    return one.select(F.when(F.col("all_target") > 0, ratio).alias("weights"))
 
 
 def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Per row of ``docs`` its id, counts, base verdict, mean log ratio and final verdict."""
+    """``docs`` with its counts, base verdict, mean log ratio and final verdict, in columns of their own names."""
     hashed = (docs.select("doc_id", "text").withColumn("words", words("text"))
               .select("doc_id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")))
-    weights = F.broadcast(log_ratios(hashed, trusted))  # at most BUCKETS rows
+    weights = log_ratios(hashed, trusted).scalar()
     counted = base_counts(docs.select("doc_id", "text").withColumn("words", words("text")))
-    scores = (
-        counted.withColumn("row", F.monotonically_increasing_id())
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "row",
-                F.explode_outer(items("hashes")).alias("bucket"))
-        .join(weights, "bucket", "left")
-        .groupBy("row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        .agg(F.coalesce(F.avg("weight"), F.lit(0.0)).alias("log_ratio"))
+    total = F.aggregate("items", F.lit(0.0), lambda sum_, b: sum_ + F.get("weights", b))
+    return (
+        counted.withColumn("items", items("hashes")).withColumn("weights", weights)
+        .withColumn("log_ratio", F.coalesce(F.try_divide(total, F.size("items")), F.lit(0.0)))
+        .withColumn("base_failed", base_failed())
+        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= KEPT_FROM))
+        .drop("text", "words", "hashes", "items", "weights")
     )
-    return (scores.drop("row").withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= KEPT_FROM)))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
