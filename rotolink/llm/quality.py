@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolink.llm.tables import table
+from rotolink.llm.tables import stored, table
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -105,19 +105,21 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``docs`` with its counts, base verdict, mean log ratio and final verdict, in columns of their own names."""
+    """Per row of ``docs`` its id, counts, base verdict, mean log ratio and final verdict."""
     hashed = (docs.select("doc_id", "text").withColumn("words", words("text"))
               .select("doc_id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")))
     weights = log_ratios(hashed, trusted).scalar()
     counted = base_counts(docs.select("doc_id", "text").withColumn("words", words("text")))
     total = F.aggregate("items", F.lit(0.0), lambda sum_, b: sum_ + F.get("weights", b))
-    return (
+    verdicts = (
         counted.withColumn("items", items("hashes")).withColumn("weights", weights)
         .withColumn("log_ratio", F.coalesce(F.try_divide(total, F.size("items")), F.lit(0.0)))
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= KEPT_FROM))
         .drop("text", "words", "hashes", "items", "weights")
     )
+    # Stored, as a filter on the verdict would otherwise be moved into the word arrays and computed for each word.
+    return stored(verdicts, "verdicts")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
