@@ -15,6 +15,7 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,7 +145,8 @@ def encode(text: Column | str, tokenizer_path: str) -> Column:
 
     @pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        rows = [ids for some in groups(list(texts)) for ids in encoder(tokenizer_file).encode(some)]
+        rows = [np.array(ids, dtype=np.int32)
+                for some in groups(list(texts)) for ids in encoder(tokenizer_file).encode(some)]
         return pd.Series(rows, dtype=object)
 
     return ids(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
