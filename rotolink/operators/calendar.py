@@ -1,7 +1,6 @@
 """The scoring calendar: dates mapped to day periods and weeks.
 
-The calendar is a small dimension (one row per season date).  It is validated
-before use, its size is checked, and only then is it broadcast into joins.
+It has one row per season date and is validated before use.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 
 PERIOD_TYPES = ("day", "week")
 
-# Upper bound on calendar rows for broadcasting: many seasons of daily dates.
-MAX_CALENDAR_ROWS = 100_000
-
 
 class CalendarError(ValueError):
     """The calendar violates one of its rules."""
@@ -50,14 +46,11 @@ def calendar_violations(cal: DataFrame) -> DataFrame:
 
 
 def validate_calendar(cal: DataFrame) -> DataFrame:
-    """Return the calendar as a broadcastable dimension, or raise ``CalendarError``.
+    """Return the calendar's columns, or raise ``CalendarError``.
 
     Rejected when a date repeats, a column is NULL, a period number decreases
     as the date increases, or one day period spans two weeks.
     """
-    size = cal.limit(MAX_CALENDAR_ROWS + 1).count()
-    if size > MAX_CALENDAR_ROWS:
-        raise CalendarError(f"calendar has more than {MAX_CALENDAR_ROWS} rows")
     c = calendar_violations(cal).first()
     problems = []
     if c["dated_rows"] != c["dates"]:
@@ -70,7 +63,7 @@ def validate_calendar(cal: DataFrame) -> DataFrame:
         problems.append(f"{c['split_day_periods']} day periods span two weeks")
     if problems:
         raise CalendarError("invalid calendar: " + "; ".join(problems))
-    return F.broadcast(cal.select("cal_date", "day_period", "week_period"))
+    return cal.select("cal_date", "day_period", "week_period")
 
 
 def check_period_type(period_type: str) -> str:
@@ -111,7 +104,7 @@ def resolve_period(cal: DataFrame, period_type: str = "week", period: int | None
     day_periods = tuple(sorted({r["day_period"] for r in rows}))
     start = min(r["cal_date"] for r in rows)
     end = max(r["cal_date"] for r in rows)
-    return Period(period_type, period, F.broadcast(dates), day_periods, start, end)
+    return Period(period_type, period, dates, day_periods, start, end)
 
 
 def period_bounds(cal: DataFrame) -> DataFrame:
@@ -129,4 +122,4 @@ def period_bounds(cal: DataFrame) -> DataFrame:
 
 def day_to_week(cal: DataFrame) -> DataFrame:
     """One row per day period with its week (a validated calendar has exactly one)."""
-    return F.broadcast(cal.select("day_period", "week_period").distinct())
+    return cal.select("day_period", "week_period").distinct()

@@ -23,13 +23,13 @@ PITCHING_LINE_COLUMNS = [
 
 def attach_periods(lines: DataFrame, cal: DataFrame) -> DataFrame:
     """Lines dated on a calendar date, with that date's day period and week."""
-    dims = F.broadcast(cal.select(F.col("cal_date").alias("stat_date"), "day_period", "week_period"))
+    dims = cal.select(F.col("cal_date").alias("stat_date"), "day_period", "week_period")
     return lines.join(dims, "stat_date", "inner")
 
 
 def undated_lines(lines: DataFrame, cal: DataFrame) -> DataFrame:
     """Lines whose date is not in the calendar (quarantined)."""
-    dims = F.broadcast(cal.select(F.col("cal_date").alias("stat_date")))
+    dims = cal.select(F.col("cal_date").alias("stat_date"))
     return lines.join(dims, "stat_date", "left_anti")
 
 

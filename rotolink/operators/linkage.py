@@ -5,20 +5,13 @@ its ``mapped_id``; an unmapped copy links by name, comparing the directory
 ``roster_name`` with the line's ``match_name`` ignoring case and accents.  A
 slot matching nothing keeps one row with NULL line columns.
 
-Plan, chosen so that no join compares every slot with every line:
-
-1. Slots are reduced to distinct *player-days* ``(day_period, player_id,
-   roster_name)``.  Leagues share players, so this table is bounded by
-   players x days whatever the number of leagues.
-2. Each player-day probes the lines with two tagged keys, ``i:<player_id>``
-   and ``n:<folded name>``; each line copy carries the one key of its mode.
-   One inner equi-join finds all matches.
-3. A left join of player-days to their matches restores unmatched ones once.
-4. Slots join their player-day on ``(day_period, player_id)``: an inner
-   equi-join against a table that does not grow with the number of leagues.
-
-Scorecards aggregate step 3's output per player-day before step 4, so the
-large slot table meets one row per player-day instead of one per line.
+A roster name depends on the player alone, so each line copy is first given the
+player it links to: the mapped one, or the directory's players of that name.
+Slots are then read once and left-joined on ``(day_period, player_id)``.
+
+Scorecards and audits need no slot columns until the end.  They link distinct
+*player-days* instead, of which there are at most players x days however many
+leagues there are, and join the slots to the totals.
 """
 
 from __future__ import annotations
@@ -65,18 +58,17 @@ def player_day_links(pdays: DataFrame, lines: DataFrame) -> DataFrame:
     return pdays.join(matches, PLAYER_DAY, "left")
 
 
-def link_slots(slots: DataFrame, lines: DataFrame, pdays: DataFrame | None = None) -> DataFrame:
-    """One row per (slot, matching line copy); a slot without a match gives one row.
+def lines_by_player(lines: DataFrame, players: DataFrame) -> DataFrame:
+    """Each line copy with the ``player_id`` it links to: the mapped one, else every namesake in the directory."""
+    mapped = lines.where("unmapped = 0").withColumn("player_id", F.col("mapped_id"))
+    names = players.select("player_id", name_link_key(F.col("roster_name")).alias("_name"))
+    unmapped = lines.where("unmapped = 1").withColumn("_name", name_link_key(F.col("match_name")))
+    return mapped.unionByName(unmapped.join(names, "_name").drop("_name"))
 
-    ``pdays`` may be given when it is cheaper to derive than from ``slots``
-    (for instance from raw slots, without collapsing repeated fetches); it then
-    supplies ``roster_name``.
-    """
-    if pdays is None:
-        links = player_day_links(player_days(slots), lines).drop("roster_name")
-        return slots.join(links, PLAYER_DAY, "inner")
-    links = player_day_links(pdays, lines)
-    return slots.drop("roster_name").join(links, PLAYER_DAY, "inner")
+
+def link_slots(slots: DataFrame, lines: DataFrame, players: DataFrame) -> DataFrame:
+    """One row per (slot, matching line copy); a slot without a match gives one row."""
+    return slots.join(lines_by_player(lines, players), PLAYER_DAY, "left")
 
 
 def link_matched_only(slots: DataFrame, lines: DataFrame) -> DataFrame:

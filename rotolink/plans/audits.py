@@ -63,7 +63,7 @@ def roster_fetch_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
     expected = spans.select(
         "league_id", "team_id", F.explode(F.sequence("lo", "hi")).alias("day_period")
-    ).join(F.broadcast(inputs.calendar.select("day_period").distinct()), "day_period", "left_semi")
+    ).join(inputs.calendar.select("day_period").distinct(), "day_period", "left_semi")
     return expected.join(present, ["league_id", "team_id", "day_period"], "left_anti").select(
         "league_id", "team_id", "day_period"
     )

@@ -154,14 +154,12 @@ def pitching_copies(inputs: Inputs, scope: Scope) -> DataFrame:
 
 
 def linked_batting_rows(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    linked = link_slots(role_team_slots(inputs, scope, "batter"), batting_copies(inputs, scope),
-                        role_player_days(inputs, scope, "batter"))
+    linked = link_slots(role_slots(inputs, scope, "batter"), batting_copies(inputs, scope), inputs.players)
     return linked.select(*LINKED_BATTING_COLUMNS)
 
 
 def linked_pitching_rows(inputs: Inputs, scope: Scope = Scope()) -> DataFrame:
-    linked = link_slots(role_team_slots(inputs, scope, "pitcher"), pitching_copies(inputs, scope),
-                        role_player_days(inputs, scope, "pitcher"))
+    linked = link_slots(role_slots(inputs, scope, "pitcher"), pitching_copies(inputs, scope), inputs.players)
     linked = linked.withColumn("hold_candidate", F.coalesce(F.col("hold_candidate"), F.lit(0)))
     return linked.select(*LINKED_PITCHING_COLUMNS)
 

@@ -25,7 +25,7 @@ def _season_slots(inputs: Inputs, slots: DataFrame, by: str | None) -> DataFrame
     """Slots of calendar day periods, with ``week_period`` when grouping by week."""
     if by == "week_period":
         return slots.join(day_to_week(inputs.calendar), "day_period", "inner")
-    days = F.broadcast(inputs.calendar.select("day_period").distinct())
+    days = inputs.calendar.select("day_period").distinct()
     return slots.join(days, "day_period", "left_semi")
 
 

@@ -72,3 +72,9 @@ def test_clean_matches_brute_force(spark, names):
         want_last = brute_clean(toks[1]) if len(toks) > 1 else None
         assert (first, last) == (want_first, want_last)
         assert match == (None if want_last is None else f"{want_last}, {want_first}")
+
+
+def test_accents_written_as_marks_are_folded(spark):
+    tokens = [r"Jose\xcc\x81", "\u01fc\u01e3\u1e9b\u01fe", "a\u0308\u0301b"]
+    rows = spark.createDataFrame(list(enumerate(tokens)), "i int, t string").select("i", clean_name_token(F.col("t")).alias("c"))
+    assert [r.c for r in rows.orderBy("i").collect()] == ["Jose", "AEaesO", "ab"]

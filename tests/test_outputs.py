@@ -8,6 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from rotolink import schemas
 from rotolink.plans import export, jobs, upsert
 from rotolink.plans.inputs import Inputs
 from rotolink.plans.linked import Scope, linked_batting_rows, scope_for
@@ -159,3 +160,41 @@ def test_refresh_empties_partition_that_lost_its_rows(spark, root, tmp_path):
     after = upsert.refresh_linked_batting(spark, inactive, table, only_l2)
     assert after.where(F.col("league_id") == "L2").count() == 0
     assert after.where(F.col("league_id") == "L1").count() == 7
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    """Made-up files: two days with their columns in opposite order."""
+    names = [h for h, _, _ in landed.BATTING_CSV_COLUMNS]
+    for day, order in (("2026-04-01", names), ("2026-04-02", names[::-1])):
+        values = {name: str(i) for i, name in enumerate(names)} | {"Name": '"O\'Neil, ""Al"""', "SB": ""}
+        (tmp_path / f"stat_date={day}").mkdir()
+        (tmp_path / f"stat_date={day}" / "a.csv").write_text(",".join(order) + "\n" + ",".join(values[n] for n in order) + "\n")
+    rows = landed.read_landed_batting_csv(spark, str(tmp_path)).orderBy("stat_date").collect()
+    assert [tuple(r)[1:] for r in rows] == [('O\'Neil, "Al"', *range(1, 13), None)] * 2
+    bad = (tmp_path / "stat_date=2026-04-02" / "a.csv")
+    bad.write_text(",".join(names) + "\n" + ",".join(["x", "1", "5.7"] + ["1"] * 11) + "\n")
+    with pytest.raises(Exception, match="not a whole number"):
+        landed.read_landed_batting_csv(spark, str(tmp_path)).collect()
+
+
+def test_snapshots_that_arrive_weeks_late_are_kept(spark, tmp_path):
+    """Made-up snapshots: a late first delivery stays, a repeated one does not."""
+    root = tmp_path / "root"
+    spark.createDataFrame([("t", "l", "T", 0)], schemas.TEAMS).write.parquet(f"{root}/teams.parquet")
+
+    def deliver(day, fetched):
+        spark.createDataFrame([("l", day, "t", 0, "p", "P", "ACTIVE", fetched)], schemas.ROSTER_SLOTS).coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/feed")
+        feed = sj.read_stream(spark, f"{tmp_path}/feed", "roster_slots")
+        sj.start_roster_snapshots(spark, str(root), feed, f"{tmp_path}/sink", f"{tmp_path}/checkpoint",
+                                         available_now=True).awaitTermination()
+
+    for day, fetched in ((60, dt.datetime(2026, 6, 1)), (3, dt.datetime(2026, 4, 1)), (60, dt.datetime(2026, 6, 1))):
+        deliver(day, fetched)
+    assert sorted(r.day_period for r in sj.current_roster_slots(spark, f"{tmp_path}/sink").collect()) == [3, 60]
+
+
+def test_linked_rows_read_the_slots_once(spark, root):
+    for linked in (jobs.linked_batting, jobs.linked_pitching):
+        plan = linked(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet [league_id") == 1
