@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rotolink.llm.tables import table
+from rotolink.llm.tables import stored, table
 
 # Licence names: wherever these words stand one after the other, the label holds.
 NAMES = {
@@ -79,6 +79,7 @@ def licence_spans(docs: DataFrame) -> DataFrame:
     )
     votes = (found.groupBy("row", "template", "label", "is_name", "n_pairs", "diagonal")
              .agg(F.collect_set("place").alias("places")))  # at most the template's length
+    votes = stored(votes, "licence-votes")  # names and notices both read them
     names = votes.where("is_name AND size(places) = n_pairs").select(
         "row", "label", "is_name", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("covered"))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
