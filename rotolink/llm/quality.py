@@ -86,8 +86,11 @@ def items(hashes: str) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with an array: for each bucket the log of its smoothed share in trusted texts over that in all texts.
+    """One row with an array: for each bucket the log of its count in trusted texts over the count that
+    trusted texts of the same length would have at the bucket's share of all texts.
 
+    Both counts are raised by one.  A bucket too rare to be expected in the trusted texts thus weighs
+    about 0, and so does one that is equally common in both, however much text there is of either.
     ``docs`` has doc_id and hashes; ``trusted`` lists at most TRUSTED_DOCUMENTS ids.
     """
     chosen = F.broadcast(trusted.select(F.col("doc_id").alias("_trusted_id")).distinct())
@@ -100,7 +103,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     one = every.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"), F.sort_array(F.collect_list(
         F.struct("bucket", F.coalesce("target", F.lit(0)).alias("target"), F.coalesce("raw", F.lit(0)).alias("raw")))).alias("each"))
     ratio = F.transform("each", lambda b: F.log(
-        (b["target"] + 1) / (F.col("all_target") + BUCKETS) / ((b["raw"] + 1) / (F.col("all_raw") + BUCKETS))))
+        (b["target"] + 1) / (b["raw"] / F.col("all_raw") * F.col("all_target") + 1)))
     return one.select(F.when(F.col("all_target") > 0, ratio).alias("weights"))
 
 

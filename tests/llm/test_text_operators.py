@@ -73,6 +73,19 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.judged(docs.limit(0), trusted).count() == 0
 
 
+def test_clean_texts_are_kept_at_any_size(spark):
+    """The texts are made up for the test."""
+    rng = np.random.default_rng(11)
+    plain = [f"word{i}" for i in range(40)]
+    clean = [" ".join(rng.choice(plain, 60)) for _ in range(2000)]
+    junk = " ".join(f"zq{i}" for i in range(30))
+    for n_docs, n_trusted in ((60, 10), (60, 50), (2000, 10), (2000, 1000)):
+        docs = frame(spark, clean[:n_docs] + [junk] * (n_docs // 10))
+        rows = quality.judged(docs, spark.range(n_trusted).toDF("doc_id")).collect()
+        assert all(r.kept for r in rows if r.doc_id < n_docs), (n_docs, n_trusted)
+        assert not any(r.kept for r in rows if r.doc_id >= n_docs), (n_docs, n_trusted)
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     width = min(4, len(words))
