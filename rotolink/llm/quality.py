@@ -23,8 +23,6 @@ WINDOW = 5
 BUCKETS = 1 << 16
 # Mean log ratio per hashed item from which a text is kept.
 KEPT_FROM = -0.2
-# Trusted documents that the target's multinomial is counted from.
-TRUSTED_DOCUMENTS = 10_000
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -91,10 +89,14 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     Both counts are raised by one.  A bucket too rare to be expected in the trusted texts thus weighs
     about 0, and so does one that is equally common in both, however much text there is of either.
-    ``docs`` has doc_id and hashes; ``trusted`` lists at most TRUSTED_DOCUMENTS ids.
+
+    ``docs`` has doc_id and text; ``trusted`` lists ids.
     """
-    chosen = F.broadcast(trusted.select(F.col("doc_id").alias("_trusted_id")).distinct())
-    marked = docs.join(chosen, F.col("doc_id") == F.col("_trusted_id"), "left")
+    ids = trusted.select(F.col("doc_id").alias("_trusted_id")).distinct()
+    # Texts are joined rather than their hashes, which take more room in a shuffle.
+    marked = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_trusted_id"), "left")
+              .withColumn("words", words("text"))
+              .select("_trusted_id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")))
     counts = (marked.select(F.col("_trusted_id").isNotNull().cast("long").alias("target"),
                             F.explode(items("hashes")).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("target").alias("target")))
@@ -109,9 +111,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Per row of ``docs`` its id, counts, base verdict, mean log ratio and final verdict."""
-    hashed = (docs.select("doc_id", "text").withColumn("words", words("text"))
-              .select("doc_id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")))
-    weights = log_ratios(hashed, trusted).scalar()
+    weights = log_ratios(docs, trusted).scalar()
     counted = base_counts(docs.select("doc_id", "text").withColumn("words", words("text")))
     total = F.aggregate("items", F.lit(0.0), lambda sum_, b: sum_ + F.get("weights", b))
     verdicts = (
@@ -126,9 +126,8 @@ def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
-    """Ids of up to TRUSTED_DOCUMENTS documents labelled as good, by hash."""
-    good = labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
+    """Ids of all documents labelled as good."""
+    return labels.where("quality = 1 AND toxic = 0").select("doc_id").distinct()
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,11 @@ def test_clean_texts_are_kept_at_any_size(spark):
         assert not any(r.kept for r in rows if r.doc_id >= n_docs), (n_docs, n_trusted)
 
 
+def test_every_good_label_is_trusted(spark):
+    labels = spark.range(10_500).selectExpr("id AS doc_id", "CAST(id >= 100 AS INT) AS quality", "CAST(id < 200 AS INT) AS toxic")
+    assert quality.trusted_documents(labels.unionByName(labels)).count() == 10_300
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     width = min(4, len(words))
