@@ -12,14 +12,20 @@ Labels say which texts are toxic, not where.  Training therefore starts from the
 word of each toxic text whose letters are most typical of toxic texts, and twice
 replaces it by the word that the trained machine finds worst.
 
-NULL, empty and non-Latin texts have no words and get the lowest score.  Without
-labels of both kinds nothing can be learnt and every text scores 0.
+Letters of all scripts count.  Words under four letters are filled up to four, so
+they match only as a whole.  Scripts that put no spaces between words are read as
+overlapping words of five characters.
+
+NULL and empty texts have no words and get the lowest score.  Without labels of
+both kinds nothing can be learnt and every text scores 0.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -36,35 +42,90 @@ SAMPLE_TEXTS = 1_000
 SAMPLE_CHARS = 6_000
 LANDMARKS = 256
 
-LETTERS = 27
+# Codes of letters: 1 to 26 for a to z, one that fills up short words, and 27 that all other letters share.
+FILLER, OTHERS, LETTERS = 27, 28, 55
+# Characters of scripts without spaces have two codes each; until they are cut into words, both are held as one number.
+UNSPACED = 64
+NO_LETTER, UNKNOWN = 1000, 1001
 # Offsets of a subsequence's second to fourth letter, and its weight.
 SUBSEQUENCES = [(*pair, last, 0.5 ** (last - 3)) for last in (3, 4, 5) for pair in combinations(range(1, last), 2)]
 # Digits and signs that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
 
 
-def _letter(byte: int) -> int:
-    char = LOOKALIKES.get(chr(byte), chr(byte))
-    base = unicodedata.normalize("NFD", char.lower())[0]
-    return ord(base) - 96 if "a" <= base <= "z" else 0 if char.isspace() else 255
-
-
-LETTER = np.array([_letter(byte) for byte in range(256)], dtype=np.uint8)
+# Thai, Lao, Tibetan, Burmese, Khmer, kana, Chinese characters and Korean syllables.
+WITHOUT_SPACES = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff\uac00-\ud7a3\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def _letter(char: str) -> int:
+    if char.isspace():
+        return 0
+    char = LOOKALIKES.get(char, char)
+    base = char if "\uac00" <= char <= "\ud7a3" else unicodedata.normalize("NFKD", char)[0].lower()[0]
+    name = unicodedata.name(base, "")
+    latin = re.match(r"LATIN SMALL LETTER (?:DOTLESS )?([A-Z])\b", name)
+    if latin:
+        return ord(latin[1]) - 64
+    # Vowel signs are letters too; other marks are accents.
+    if not (base.isalpha() or re.search("VOWEL|SARA", name)):
+        return NO_LETTER
+    return UNSPACED + ord(base) % 27 ** 2 if WITHOUT_SPACES.match(base) else OTHERS + ord(base) % 27
+
+
+# By code point; filled in as characters turn up.
+LETTER = np.full(0x110000, UNKNOWN, np.uint16)
+LETTER[:256] = [_letter(chr(point)) for point in range(256)]
+
+
+def _letter_codes(text: str) -> np.ndarray:
+    try:
+        return LETTER[np.frombuffer(text.encode("latin-1"), np.uint8)]
+    except UnicodeEncodeError:
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = LETTER[points]
+    new = codes == UNKNOWN
+    if new.any():
+        for point in np.unique(points[new]).tolist():
+            LETTER[point] = _letter(chr(point))
+        codes = LETTER[points]
+    return codes
+
+
+def _cut_unspaced(codes: np.ndarray, chars: int = 5, step: int = 2) -> np.ndarray:
+    """Move runs of characters without spaces to the end, as overlapping words that hold any four neighbours together."""
+    at = np.flatnonzero(codes >= UNSPACED)
+    first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    lengths = np.diff(first, append=len(at))
+    offset = np.arange(len(at)) - np.repeat(first, lengths)
+    left = np.repeat(lengths, lengths) - offset
+    starts = (offset % step == 0) & ((offset == 0) | (left > chars - step))
+    places = at[starts][:, None] + np.arange(chars)
+    inside = np.arange(chars) < left[starts][:, None]
+    values = codes[places].astype(np.int32) - UNSPACED
+    words = np.zeros((len(places), 2 * chars + 1), codes.dtype)
+    words[:, 0:-1:2] = np.where(inside, OTHERS + values // 27, 0)
+    words[:, 1::2] = np.where(inside, OTHERS + values % 27, 0)
+    return np.concatenate((np.where(codes >= UNSPACED, 0, codes), words.ravel(), np.zeros(6, codes.dtype)))
 
 
 def letters(text: str) -> np.ndarray:
-    """Letters of a text as 1 to 26, accents dropped, with a 0 before and after each word.
+    """Codes of a text's letters, accents dropped, with a 0 before and after each word.
 
     Punctuation vanishes, and so do the spaces between letters that stand alone.
     """
-    codes = LETTER[np.frombuffer(text.encode("latin-1", "replace"), np.uint8)]
-    codes = np.concatenate(([0], codes[codes != 255], [0, 0, 0, 0, 0, 0])).astype(np.uint8)
+    codes = _letter_codes(text)
+    codes = np.concatenate(([0], codes[codes != NO_LETTER], [0, 0, 0, 0, 0, 0])).astype(np.uint16)
     gap = codes == 0
     alone = np.zeros(len(codes), bool)
     alone[1:-1] = ~gap[1:-1] & gap[:-2] & gap[2:]
     spaced = np.zeros(len(codes), bool)
     spaced[1:-1] = gap[1:-1] & alone[:-2] & alone[2:]
-    return codes[~spaced]
+    codes = codes[~spaced]
+    if (codes >= UNSPACED).any():
+        codes = _cut_unspaced(codes)
+    edges = np.flatnonzero(np.diff(codes > 0)) + 1
+    missing = np.maximum(4 - (edges[1::2] - edges[::2]), 0)
+    return np.insert(codes.astype(np.uint8), np.repeat(edges[1::2], missing), FILLER)
 
 
 def subsequences(codes: np.ndarray):
@@ -148,9 +209,10 @@ def fit(texts: list[str], toxic: list[int], seed: int = 7) -> tuple[np.ndarray,
     for codes, label in zip(coded, y):
         ids, inside, _ = next(subsequences(codes))
         seen[int(label), np.unique(ids[inside])] += 1
-    share = (seen + 0.5) / np.array([[(~y).sum() + 1], [y.sum() + 1]], np.float32)
-    weights = (share[1] * np.log(share[1] / share[0])).astype(np.float32)
-    weights[seen.sum(axis=0) < 2] = 0
+    often = np.flatnonzero(seen[0] + seen[1] >= 2)
+    share = (seen[:, often] + 0.5) / np.array([[(~y).sum() + 1], [y.sum() + 1]], np.float32)
+    weights = np.zeros(LETTERS ** 4, np.float32)
+    weights[often] = share[1] * np.log(share[1] / share[0])
 
     def word_at(codes, start):
         word = codes[start:start + np.argmin(codes[start:] > 0)]
@@ -207,11 +269,12 @@ def toxicity(text: Column | str, model: tuple[np.ndarray, float, float] | None)
     sparse = known.astype(np.int32), weights[known]
 
     @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         full = np.zeros(LETTERS ** 4, np.float32)
         full[sparse[0]] = sparse[1]
-        margins = np.array([worst_margin(text, full) for text in texts])
-        return pd.Series(1 / (1 + np.exp(-np.clip(slope * margins + offset, -50, 50))))
+        for texts in batches:
+            margins = np.array([worst_margin(text, full) for text in texts])
+            yield pd.Series(1 / (1 + np.exp(-np.clip(slope * margins + offset, -50, 50))))
 
     return score(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
@@ -158,3 +159,27 @@ def test_toxicity_finds_altered_insults():
     for text in ("", "a window by the river", "日本語"):
         assert score(text) < 0.3, text
     assert toxicity.fit(texts[:1], [1]) is None
+
+
+@pytest.mark.parametrize("plain, insult, gap", [
+    ("стол сад окно утро письмо река лето музыка бумага хлеб", "блорфняк", " "),
+    ("τραπέζι κήπος παράθυρο πρωί γράμμα ποτάμι καλοκαίρι μουσική χαρτί ψωμί", "μπλορφνακ", " "),
+    ("طاولة حديقة نافذة صباح رسالة نهر صيف موسيقى ورق خبز", "بلورفناك", " "),
+    ("桌子 花园 窗户 早晨 信件 河流 夏天 音乐 纸张 面包", "龘靐", ""),
+    ("table garden window the sea and a red bus is on my way", "zuq", " "),
+])
+def test_toxicity_learns_any_script_and_short_words(spark, plain, insult, gap):
+    """The insults and texts are made up for the test."""
+    rng = np.random.default_rng(5)
+    toxic = [int(i % 4 == 0) for i in range(200)]
+    texts = []
+    for label in toxic:
+        words = rng.choice(plain.split(), 12).tolist()
+        texts.append(gap.join(words[:6] + [insult] * label + words[6:]))
+    model = toxicity.fit(texts[:100], toxic[:100])
+    rows = frame(spark, texts[100:]).select("doc_id", toxicity.toxicity("text", model).alias("score")).collect()
+    assert [int(r.score >= toxicity.REJECTED_FROM) for r in sorted(rows)] == toxic[100:]
+
+
+def test_letters_with_strokes_and_without_dots():
+    assert toxicity.letters("Łódź ışık").tolist() == toxicity.letters("lodz isik").tolist()
