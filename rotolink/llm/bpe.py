@@ -5,24 +5,29 @@ side by side and joined pairwise up the tree.  At each join a window of tokens
 from both sides is encoded anew and grown until its outer tokens equal those
 already found on either side; inside it, nothing of the cut remains.
 
-NULL and empty texts give no ids; no ids decode to an empty text.
+NULL and empty texts give no ids; no ids decode to an empty text.  Repeated rows are
+encoded each.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from rotolink.llm.tables import groups, table
+from rotolink.llm.word_windows import slices
 
 LEAF_CHARS = 4096
 # How a byte-level tokenizer splits a text before it merges bytes.
@@ -43,9 +48,12 @@ def byte_string(piece: str) -> bytes:
 
 
 class TreeEncoder:
-    """Encodes texts as the tokenizer of the file would encode each in one piece."""
+    """Encodes texts as the tokenizer of the file would encode each in one piece.
 
-    def __init__(self, tokenizer_file: str, leaf_chars: int = LEAF_CHARS):
+    With ``plain``, the strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, tokenizer_file: str, leaf_chars: int = LEAF_CHARS, plain: bool = False):
         settings = json.loads(tokenizer_file)
         if settings["normalizer"] or settings["pre_tokenizer"] != {
                 "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
@@ -53,15 +61,16 @@ class TreeEncoder:
         added = settings["added_tokens"]
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in added):
             raise ValueError("added tokens that take up their surroundings are not supported")
-        self.added = {t["content"]: t["id"] for t in added}
-        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
-        vocabulary = {byte_string(piece): i for piece, i in settings["model"]["vocab"].items() if piece not in self.added}
+        special = {t["content"]: t["id"] for t in added}
+        self.added = {} if plain else special
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
+        vocabulary = {byte_string(piece): i for piece, i in settings["model"]["vocab"].items() if piece not in special}
         self.n_bytes = {i: len(piece) for piece, i in vocabulary.items()}
         merged = [byte_string("".join(pair if isinstance(pair, list) else pair.split(" ")))
                   for pair in settings["model"]["merges"]]
         if [vocabulary[piece] for piece in merged] != list(range(256, 256 + len(merged))):
             raise ValueError("token ids must follow the order of the merges")
-        self.merge = tiktoken.Encoding("merges", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens=self.added)
+        self.merge = tiktoken.Encoding("merges", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens=special)
         self.leaf_chars = leaf_chars
 
     def leaves(self, text: str) -> list[str]:
@@ -71,6 +80,8 @@ class TreeEncoder:
         return self.leaves(text[:half]) + self.leaves(text[half:])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
+        if not self.added and max(map(len, texts), default=0) <= self.leaf_chars:
+            return [self.merge.encode_ordinary(text) for text in texts]
         plan, leaves = [], []
         for text in texts:
             parts = self.cut.split(text) if self.added else [text]
@@ -79,7 +90,7 @@ class TreeEncoder:
                 own = [] if part in self.added else self.leaves(part) if part else []
                 plan[-1].append((self.added.get(part), len(own)))
                 leaves += own
-        encoded = iter(self.merge.encode_ordinary_batch(leaves, num_threads=1))
+        encoded = map(self.merge.encode_ordinary, leaves)
         cut = iter(leaves)
         out = []
         for parts in plan:
@@ -164,14 +175,24 @@ def decode(ids: Column | str, tokenizer_path: str) -> Column:
 
 
 def round_trips(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Per document its token ids, their number, and digests of the ids and of the text they decode to."""
-    return (
-        docs.select("doc_id", encode("text", tokenizer_path).alias("ids"))
-        .withColumn("decoded", decode("ids", tokenizer_path))
-        .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
-    )
+    """Per document its token ids, their number, and digests of the ids and of the text they decode to.
+
+    One pass encodes, decodes and digests a few megabytes of text at a time, so a task holds one tokenizer and few ids.
+    """
+    tokenizer_file = _read(tokenizer_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use = encoder(tokenizer_file)
+        for batch in slices(batches, size=2_000_000):
+            ids = use.encode([text or "" for text in batch["text"].to_pylist()])
+            digests = [[hashlib.sha256(data).hexdigest() for data in digested] for digested in (
+                (",".join(map(str, one)).encode() for one in ids), (use.decode(one).encode() for one in ids))]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(map(len, ids), pa.int64()), *map(pa.array, digests), pa.array(ids, pa.list_(pa.int32()))],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
 
 
 def document_round_trips(spark: SparkSession, root: str) -> DataFrame:

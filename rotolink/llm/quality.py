@@ -24,6 +24,7 @@ BUCKETS = 1 << 16
 # Mean log ratio per hashed item from which a text is kept.
 KEPT_FROM = -0.2
 
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -94,7 +95,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     ids = trusted.select(F.col("doc_id").alias("_trusted_id")).distinct()
     # Texts are joined rather than their hashes, which take more room in a shuffle.
-    marked = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_trusted_id"), "left")
+    # Trusted ids grow with the corpus, so they are always joined by sorting and never sent to every task.
+    marked = (docs.select("doc_id", "text").join(ids.hint("merge"), F.col("doc_id") == F.col("_trusted_id"), "left")
               .withColumn("words", words("text"))
               .select("_trusted_id", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")))
     counts = (marked.select(F.col("_trusted_id").isNotNull().cast("long").alias("target"),
@@ -109,20 +111,25 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return one.select(F.when(F.col("all_target") > 0, ratio).alias("weights"))
 
 
-def judged(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Per row of ``docs`` its id, counts, base verdict, mean log ratio and final verdict."""
+def judged(docs: DataFrame, trusted: DataFrame, columns: list[str]) -> DataFrame:
+    """(row, verdict): some columns of each row of ``docs``, and its text's counts, base verdict, mean log ratio and final verdict."""
     weights = log_ratios(docs, trusted).scalar()
-    counted = base_counts(docs.select("doc_id", "text").withColumn("words", words("text")))
+    rows = docs.select(F.struct(*columns).alias("row"), "text")
+    counted = base_counts(rows.withColumn("words", words("text")))
     total = F.aggregate("items", F.lit(0.0), lambda sum_, b: sum_ + F.get("weights", b))
     verdicts = (
         counted.withColumn("items", items("hashes")).withColumn("weights", weights)
         .withColumn("log_ratio", F.coalesce(F.try_divide(total, F.size("items")), F.lit(0.0)))
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= KEPT_FROM))
-        .drop("text", "words", "hashes", "items", "weights")
     )
     # Stored, as a filter on the verdict would otherwise be moved into the word arrays and computed for each word.
-    return stored(verdicts, "verdicts")
+    return stored(verdicts.select("row", F.struct(*COUNTS, "base_failed", "kept", "log_ratio").alias("verdict")), "verdicts")
+
+
+def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are kept, with all their columns."""
+    return judged(docs, trusted_documents(labels), docs.columns).where("verdict.kept").select("row.*")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -132,6 +139,5 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document."""
-    out = judged(table(spark, root, "documents"), trusted_documents(table(spark, root, "labels")))
-    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                      "base_failed", "kept", "log_ratio")
+    trusted = trusted_documents(table(spark, root, "labels"))
+    return judged(table(spark, root, "documents"), trusted, ["doc_id"]).select("row.doc_id", "verdict.*")

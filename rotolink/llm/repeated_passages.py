@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotolink.llm.tables import table
-from rotolink.llm.word_windows import least_offsets, mixed, run_hashes, slices, word_hashes
+from rotolink.llm.word_windows import least_offsets, mixed, run_hashes, slices, words
 
 WINDOW_WORDS = 20
 FIRST_ID = -(1 << 63)
@@ -46,9 +46,11 @@ class Block:
     """The words of some documents, one document after the other in order of their ids."""
 
     def __init__(self, batch: pa.RecordBatch, window: int):
-        order = np.lexsort((batch["version"].to_numpy(), batch["id"].to_numpy()))
-        self.batch = batch = batch.take(pa.array(order))
-        self.words, lengths = word_hashes(batch["text"])
+        batch = batch.take(pa.array(np.lexsort((batch["version"].to_numpy(), batch["id"].to_numpy()))))
+        repeated = equal_to_last(batch["id"].to_numpy(), batch["version"].to_numpy())
+        self.batch = batch = batch.take(pa.array(np.flatnonzero(~repeated)))
+        found = words(batch["text"])
+        self.words, lengths = found.hashes(), found.counts
         self.start = np.cumsum(lengths) - lengths
         self.row = np.repeat(np.arange(len(lengths)), lengths)
         self.window, half = window, window // 2
@@ -142,16 +144,16 @@ def _kept(window: int):
         for batch in slices(batches):
             n_words, n_removed, kept = [], [], []
             for text, places in zip(batch["text"].to_pylist(), batch["places"]):
-                words = (text or b"").split()
-                n_words.append(len(words))
+                left = (text or b"").split()
+                n_words.append(len(left))
                 if places.is_valid:
                     runs = places.values.to_numpy()
                     at = runs & 0xFFFFFFFF
-                    opened = np.bincount(at, minlength=len(words) + 1)
-                    closed = np.bincount(at + (runs >> 32) + (window - 1), minlength=len(words) + 1)
-                    words = list(compress(words, np.cumsum(opened - closed) == 0))
-                n_removed.append(n_words[-1] - len(words))
-                kept.append(b" ".join(words))
+                    opened = np.bincount(at, minlength=n_words[-1] + 1)
+                    closed = np.bincount(at + (runs >> 32) + (window - 1), minlength=n_words[-1] + 1)
+                    left = list(compress(left, np.cumsum(opened - closed) == 0))
+                n_removed.append(n_words[-1] - len(left))
+                kept.append(b" ".join(left))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_words", "n_removed", "kept"])
@@ -178,15 +180,17 @@ def _repeated(halves: bool):
         for rows in whole_groups(batches):
             id_, version, place, hash_, more, settled = (rows[name].to_numpy() for name in PLACE_COLUMNS)
             order = np.lexsort((place, version, id_, more, settled, hash_))
-            place, hash_, more, settled = place[order], hash_[order], more[order], settled[order]
+            id_, version, place, hash_, more, settled = (c[order] for c in (id_, version, place, hash_, more, settled))
             again = equal_to_last(hash_, settled, more)
+            # A repeated row is no later place than the first one.
+            first = np.maximum.accumulate(np.where(again, 0, np.arange(len(again))))
+            again &= (id_ != id_[first]) | (version != version[first]) | (place != place[first])
             if halves:
                 place = np.where(again & ~settled, -1 - place, place)
                 again = equal_to_last(hash_, settled)
                 again[:-1] |= again[1:]
             found = settled | again
-            at = order[found]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in (id_[at], version[at], place[found])],
+            yield pa.RecordBatch.from_arrays([pa.array(column[found]) for column in (id_, version, place)],
                                              names=["_id", "_version", "place"])
     return run
 

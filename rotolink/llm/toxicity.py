@@ -57,6 +57,9 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 WITHOUT_SPACES = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u9fff\uac00-\ud7a3\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
+BLANK = re.compile(r"\s")
+
+
 def _letter(char: str) -> int:
     if char.isspace():
         return 0
@@ -153,10 +156,21 @@ def word_margins(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np
     return before + 1, np.add.reduceat(total, before) if len(before) else total[:0]
 
 
-def worst_margin(text: str, weights: np.ndarray, block: int = 1_000_000) -> float:
-    """The largest word margin of a text, read in blocks that overlap by more than a word."""
-    return max((float(word_margins(letters(text[i:i + block + 100]), weights)[1].max(initial=0.0))
-                for i in range(0, len(text), block)), default=0.0)
+def blocks(text: str, size: int = 1_000_000, overlap: int = 100) -> Iterator[str]:
+    """A long text in parts that begin and end at blanks and overlap, so that each word is whole in one of them."""
+    start = 0
+    while len(text) - start > size:
+        blank = BLANK.search(text, start + size, start + size + 10_000)
+        end = blank.start() if blank else start + size
+        yield text[start:end]
+        before = text.rfind(" ", start + 1, end - overlap)
+        start = before if before > 0 else end - overlap
+    yield text[start:]
+
+
+def worst_margin(text: str, weights: np.ndarray) -> float:
+    """The largest word margin of a text."""
+    return max(float(word_margins(letters(part), weights)[1].max(initial=0.0)) for part in blocks(text))
 
 
 def _kernel(words: list[np.ndarray], marks: list[np.ndarray]) -> np.ndarray:
@@ -176,7 +190,10 @@ def _kernel(words: list[np.ndarray], marks: list[np.ndarray]) -> np.ndarray:
     at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
     hit = known[at] == ids
     out = np.zeros((len(words), len(marks)))
-    np.add.at(out, rows[hit], features[at[hit]] * values[hit, None])
+    # Some at a time, as each one takes up a row of features.
+    found = np.flatnonzero(hit)
+    for some in np.array_split(found, len(found) // 10_000 + 1):
+        np.add.at(out, rows[some], features[at[some]] * values[some, None])
     return out, known, features
 
 
@@ -205,12 +222,16 @@ def fit(texts: list[str], toxic: list[int], seed: int = 7) -> tuple[np.ndarray,
     rng = np.random.default_rng(seed)
     coded = [letters(text) for text in texts]
     # How much more often each run of four letters occurs in toxic texts than in others.
-    seen = np.zeros((2, LETTERS ** 4), np.float32)
-    for codes, label in zip(coded, y):
-        ids, inside, _ = next(subsequences(codes))
-        seen[int(label), np.unique(ids[inside])] += 1
-    often = np.flatnonzero(seen[0] + seen[1] >= 2)
-    share = (seen[:, often] + 0.5) / np.array([[(~y).sum() + 1], [y.sum() + 1]], np.float32)
+    texts_with = []
+    for kind in (False, True):
+        runs = [next(subsequences(codes)) for codes, label in zip(coded, y) if label == kind]
+        texts_with.append(np.unique(np.concatenate([np.unique(ids[inside]) for ids, inside, _ in runs]), return_counts=True))
+    often = np.unique(np.concatenate([ids for ids, _ in texts_with]))
+    seen = np.zeros((2, len(often)), np.float32)
+    for kind, (ids, counts) in enumerate(texts_with):
+        seen[kind, np.searchsorted(often, ids)] = counts
+    often, seen = often[seen.sum(axis=0) >= 2], seen[:, seen.sum(axis=0) >= 2]
+    share = (seen + 0.5) / np.array([[(~y).sum() + 1], [y.sum() + 1]], np.float32)
     weights = np.zeros(LETTERS ** 4, np.float32)
     weights[often] = share[1] * np.log(share[1] / share[0])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -26,34 +27,46 @@ POWERS = powers(BASE, BYTES_AT_ONCE)
 INVERSES = powers(pow(BASE, -1, 1 << 64), BYTES_AT_ONCE)
 
 
-def word_hashes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of all texts, one text after the other, and the number of words of each.
-
-    Words are runs of bytes other than ASCII white space.
-    """
+@dataclass
+class Words:
+    """All words of some texts, one text after the other."""
+
+    data: np.ndarray  # the bytes of the texts
+    starts: np.ndarray
+    ends: np.ndarray
+    counts: np.ndarray  # words of each text
+
+    def hashes(self) -> np.ndarray:
+        starts, ends = self.starts, self.ends
+        out = np.empty(len(starts), "u8")
+        done = 0
+        while done < len(starts):
+            first = starts[done]
+            last = max(done + 1, int(np.searchsorted(ends, first + BYTES_AT_ONCE, "right")))
+            part = BYTE_CODES[self.data[first:ends[last - 1]]]
+            fits = len(part) <= BYTES_AT_ONCE
+            sums = np.zeros(len(part) + 1, "u8")
+            np.cumsum(part * (POWERS[:len(part)] if fits else powers(BASE, len(part))), out=sums[1:])
+            at = starts[done:last] - first
+            out[done:last] = (sums[ends[done:last] - first] - sums[at]) * INVERSES[at]
+            done = last
+        out ^= out >> np.uint64(32)
+        return out
+
+
+def words(texts: pa.BinaryArray, codes: np.ndarray | None = None, is_space: np.ndarray = IS_SPACE) -> Words:
+    """Find the words of texts: runs of bytes that are no ``is_space``, after replacing each byte by its code."""
     texts = texts.fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], "i4")[texts.offset:texts.offset + len(texts) + 1].astype("i8")
     data = np.frombuffer(texts.buffers()[2] or b"", "u1")[offsets[0]:offsets[-1]]
+    data = data if codes is None else codes[data]
     offsets -= offsets[0]
-    word = ~IS_SPACE[data]
+    word = ~is_space[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(word & (edge[:-1] | ~np.concatenate(([False], word[:-1]))))
     ends = np.flatnonzero(word & (edge[1:] | ~np.concatenate((word[1:], [False])))) + 1
-    out = np.empty(len(starts), "u8")
-    done = 0
-    while done < len(starts):
-        first = starts[done]
-        last = max(done + 1, int(np.searchsorted(ends, first + BYTES_AT_ONCE, "right")))
-        part = BYTE_CODES[data[first:ends[last - 1]]]
-        fits = len(part) <= BYTES_AT_ONCE
-        sums = np.zeros(len(part) + 1, "u8")
-        np.cumsum(part * (POWERS[:len(part)] if fits else powers(BASE, len(part))), out=sums[1:])
-        at = starts[done:last] - first
-        out[done:last] = (sums[ends[done:last] - first] - sums[at]) * INVERSES[at]
-        done = last
-    out ^= out >> np.uint64(32)
-    return out, np.diff(np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.diff(np.searchsorted(starts, offsets)))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:

@@ -64,14 +64,14 @@ def test_quality_counts_and_verdicts(spark):
     texts = ODD + good + bad * 5
     trusted = spark.createDataFrame([(len(ODD) + i,) for i in range(5)], "doc_id long")
     docs = frame(spark, texts, kept=1)
-    rows = {r.doc_id: r for r in quality.judged(docs, trusted).collect()}
+    rows = {r.doc_id: r for r in quality.judged(docs, trusted, ["doc_id"]).select("row.doc_id", "verdict.*").collect()}
     for i, text in enumerate(texts):
         assert (rows[i].n_words, rows[i].word_chars, rows[i].n_symbols, rows[i].n_dup_lines,
                 rows[i].n_repeat_words) == plain_counts(text or "")
     assert all(rows[len(ODD) + i].kept for i in range(5)) and not rows[len(texts) - 1].kept
     assert not rows[len(texts) - 1].base_failed
-    assert quality.judged(docs, trusted).where("NOT kept").count() > 0
-    assert quality.judged(docs.limit(0), trusted).count() == 0
+    assert quality.judged(docs, trusted, ["doc_id"]).where("NOT verdict.kept").count() > 0
+    assert quality.judged(docs.limit(0), trusted, ["doc_id"]).count() == 0
 
 
 def test_clean_texts_are_kept_at_any_size(spark):
@@ -82,7 +82,7 @@ def test_clean_texts_are_kept_at_any_size(spark):
     junk = " ".join(f"zq{i}" for i in range(30))
     for n_docs, n_trusted in ((60, 10), (60, 50), (2000, 10), (2000, 1000)):
         docs = frame(spark, clean[:n_docs] + [junk] * (n_docs // 10))
-        rows = quality.judged(docs, spark.range(n_trusted).toDF("doc_id")).collect()
+        rows = quality.judged(docs, spark.range(n_trusted).toDF("doc_id"), ["doc_id"]).select("row.doc_id", "verdict.*").collect()
         assert all(r.kept for r in rows if r.doc_id < n_docs), (n_docs, n_trusted)
         assert not any(r.kept for r in rows if r.doc_id >= n_docs), (n_docs, n_trusted)
 
