@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rotolink.llm import bpe, decontamination, quality, simhash_dedup, toxicity
-from rotolink.llm.tables import stored, table, without
+from rotolink.llm.tables import stored, table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -22,8 +22,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    verdicts = quality.judged(docs, quality.trusted_documents(table(spark, root, "labels")))
-    return without(docs, verdicts.where("NOT kept"))
+    return quality.without_low_quality(docs, table(spark, root, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
