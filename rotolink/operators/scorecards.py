@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rotolink.operators.linkage import PLAYER_DAY, player_day_links, player_days
+from rotolink.operators.linkage import PLAYER_DAY, lines_by_player
 from rotolink.schemas import TEAM_KEY
 
 BATTING_SUMS = ["R", "H", "RBI", "HR", "SB", "AB", "HBP", "BB", "PA", "SH", "doubles", "triples"]
@@ -40,35 +40,25 @@ def _pitching_line_terms() -> dict[str, Column]:
     }
 
 
-def _sums(terms: dict[str, Column]) -> list[Column]:
-    return [F.sum(t).alias(n) for n, t in terms.items()]
-
-
-def _resum(names: list[str]) -> list[Column]:
-    return [F.sum(n).alias(n) for n in names]
-
-
-def player_day_totals(pdays: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
-    """Summed line columns per linked player-day (NULL sums where nothing linked)."""
+def player_day_totals(lines: DataFrame, players: DataFrame, kind: str) -> DataFrame:
+    """Summed line columns per (day_period, player_id) that lines link to."""
     terms = _batting_line_terms() if kind == "batting" else _pitching_line_terms()
-    links = player_day_links(pdays, lines)
-    return links.groupBy(*PLAYER_DAY).agg(*_sums(terms))
+    return lines_by_player(lines, players).groupBy(*PLAYER_DAY).agg(*[F.sum(t).alias(n) for n, t in terms.items()])
 
 
-def team_totals(slots: DataFrame, lines: DataFrame, kind: str, by: list[str],
-                pdays: DataFrame | None = None) -> DataFrame:
+def team_totals(slots: DataFrame, lines: DataFrame, players: DataFrame, kind: str, by: list[str]) -> DataFrame:
     """Sums per team and the ``by`` columns of the slots (e.g. ``week_period``).
 
-    ``pdays`` (day_period, player_id, roster_name) defaults to the slots' own.
+    Slots are read once.  A team whose slots link to no line keeps its row, with 0 quality starts and NULL in the other sums.
     """
-    totals = player_day_totals(pdays if pdays is not None else player_days(slots), lines, kind)
+    totals = player_day_totals(lines, players, kind)
     names = [c for c in totals.columns if c not in PLAYER_DAY]
     carried = [*TEAM_KEY, *(c for c in by if c not in PLAYER_DAY), *PLAYER_DAY]
-    joined = slots.select(*carried).join(totals, PLAYER_DAY, "inner")
-    out = joined.groupBy(*TEAM_KEY, *by).agg(*_resum(names))
+    joined = slots.select(*carried).join(totals, PLAYER_DAY, "left")
     if kind == "pitching":
-        out = out.withColumn("IPS", F.col("IPS").cast("decimal(18,2)"))
-    return out
+        joined = joined.fillna(0, ["QS"])
+    out = joined.groupBy(*TEAM_KEY, *by).agg(*[F.sum(n).alias(n) for n in names])
+    return out.withColumn("IPS", F.col("IPS").cast("decimal(18,2)")) if kind == "pitching" else out
 
 
 def _ratio(num: Column, den: Column) -> Column:

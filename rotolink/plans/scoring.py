@@ -9,7 +9,7 @@ from rotolink.operators import scorecards as sc
 from rotolink.operators.calendar import day_to_week
 from rotolink.plans.inputs import Inputs
 from rotolink.plans.linked import (
-    Scope, batting_copies, pitching_copies, role_player_days, role_team_slots, scope_for,
+    Scope, batting_copies, pitching_copies, role_team_slots, scope_for,
 )
 
 KINDS = {"batting": "batter", "pitching": "pitcher"}
@@ -18,7 +18,7 @@ KINDS = {"batting": "batter", "pitching": "pitcher"}
 def _slots_and_lines(inputs: Inputs, scope: Scope, kind: str):
     slots = role_team_slots(inputs, scope, KINDS[kind])
     lines = batting_copies(inputs, scope) if kind == "batting" else pitching_copies(inputs, scope)
-    return slots, lines, role_player_days(inputs, scope, KINDS[kind])
+    return slots, lines
 
 
 def _season_slots(inputs: Inputs, slots: DataFrame, by: str | None) -> DataFrame:
@@ -32,16 +32,16 @@ def _season_slots(inputs: Inputs, slots: DataFrame, by: str | None) -> DataFrame
 def period_totals(spark: SparkSession, root: str, kind: str, period_type: str = "week",
                   period: int | None = None) -> DataFrame:
     inputs = Inputs(spark, root)
-    slots, lines, pdays = _slots_and_lines(inputs, scope_for(inputs, period_type, period), kind)
-    return sc.team_totals(slots, lines, kind, by=[], pdays=pdays)
+    slots, lines = _slots_and_lines(inputs, scope_for(inputs, period_type, period), kind)
+    return sc.team_totals(slots, lines, inputs.players, kind, by=[])
 
 
 def season_totals(spark: SparkSession, root: str, kind: str, by: str | None) -> DataFrame:
     """Totals over the whole season, per team and optionally per week or day period."""
     inputs = Inputs(spark, root)
-    slots, lines, pdays = _slots_and_lines(inputs, Scope(), kind)
+    slots, lines = _slots_and_lines(inputs, Scope(), kind)
     group = [by] if by else []
-    return sc.team_totals(_season_slots(inputs, slots, by), lines, kind, by=group, pdays=pdays)
+    return sc.team_totals(_season_slots(inputs, slots, by), lines, inputs.players, kind, by=group)
 
 
 def _card(kind: str, totals: DataFrame, by: list[str]) -> DataFrame:
