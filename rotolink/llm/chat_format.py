@@ -42,8 +42,14 @@ CHAT = Template()
 SEGMENTS = "conv_id long, turn_no long, in_order boolean, segments array<struct<text string, loss boolean>>"
 
 
-def escape(text: str, template: Template = CHAT) -> str:
-    return re.sub("|".join(map(re.escape, ("\\", *template.marks))), lambda m: "\\" + m[0], text)
+def escape(text: str, template: Template = CHAT, *more: str) -> str:
+    return re.sub("|".join(map(re.escape, ("\\", *template.marks, *more))), lambda m: "\\" + m[0], text)
+
+
+def opening(role: str, template: Template = CHAT) -> str:
+    """What is written before a turn's text; what follows the role is escaped inside it."""
+    before, after = template.opening.split("{role}")
+    return before + escape(role, template, after) + after
 
 
 def unescape(text: str) -> str:
@@ -64,7 +70,7 @@ def formatted_turns(conversations: DataFrame, template: Template = CHAT) -> Data
                     conv, state, turn_no = row["conv_id"], None, 0
                 role, text = row["role"] or "", row["text"] or ""
                 learnt = role in template.learnt
-                segments = [{"text": template.opening.format(role=escape(role, template)), "loss": False},
+                segments = [{"text": opening(role, template), "loss": False},
                             {"text": escape(text, template), "loss": learnt},
                             {"text": template.closing, "loss": False}]
                 out.append({"conv_id": conv, "turn_no": turn_no, "in_order": role in template.order.get(state, ()),

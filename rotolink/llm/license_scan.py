@@ -5,7 +5,8 @@ of that pair in licence templates.  Matches that run along together have the
 same difference between place in the document and place in the template: their
 diagonal.  A name phrase is found where one diagonal holds all its pairs.  For
 longer notices, neighbouring diagonals are merged, which bridges inserted and
-missing words, and the span is accepted if enough of the notice was matched.
+missing words.  The span is then verified: enough of the notice's pairs have to
+stand in it in the notice's own order.
 Pairs are compared as text besides their hash, so no match is due to a collision.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with
@@ -39,8 +40,8 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose with or without fee "
     "is hereby granted": "isc",
 }
-# Diagonals of one notice that are at most so far apart belong together.
-DIAGONAL_GAP = 3
+# Diagonals that are merged into one span: as many words may be inserted into a notice, or missing.
+SPAN_DIAGONALS = 6
 MIN_COVERED = 0.6
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,6 +70,18 @@ def template_places(spark: SparkSession) -> DataFrame:
         rows, "t_pair string, place int, template int, label string, is_name boolean, n_pairs int")
 
 
+def in_order(places: Column) -> Column:
+    """The length of the longest rising sequence among some places.
+
+    For each length so far, the smallest place that such a sequence ends with is kept.
+    """
+    def with_next(ends: Column, place: Column) -> Column:
+        before = F.filter(ends, lambda end: end < place)
+        return F.concat(before, F.array(place), F.slice(ends, F.size(before) + 2, F.size(ends)))
+
+    return F.size(F.aggregate(places, F.array().cast("array<int>"), with_next))
+
+
 def licence_spans(docs: DataFrame) -> DataFrame:
     """(row, label, is_name, first_word, covered): every accepted span. ``docs`` has row and words."""
     templates = F.broadcast(template_places(docs.sparkSession).withColumn("hash", F.xxhash64("t_pair")))
@@ -82,16 +95,18 @@ def licence_spans(docs: DataFrame) -> DataFrame:
     votes = stored(votes, "licence-votes")  # names and notices both read them
     names = votes.where("is_name AND size(places) = n_pairs").select(
         "row", "label", "is_name", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("covered"))
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
+    # Only documents that hold enough pairs of a notice anywhere are looked at closer.
+    whole = Window.partitionBy("row", "template")
+    span = whole.orderBy("diagonal").rangeBetween(0, SPAN_DIAGONALS)
+    matches = F.transform("places", lambda place: F.struct((F.col("diagonal") + place).alias("at"), (-place).alias("before")))
     bands = (
-        votes.where("NOT is_name")
-        .withColumn("opens", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > DIAGONAL_GAP, F.lit(True)))
-        .withColumn("band", F.sum(F.col("opens").cast("int")).over(along))
-        .select("*", F.explode("places").alias("place"))
-        .groupBy("row", "template", "label", "is_name", "n_pairs", "band")
-        .agg(F.min("diagonal").alias("first_word"), F.count_distinct("place").alias("matched"))
-        .withColumn("covered", F.col("matched") / F.col("n_pairs"))
+        votes.where("NOT is_name").withColumn("anywhere", F.sum(F.size("places")).over(whole))
+        .where(F.col("anywhere") >= MIN_COVERED * F.col("n_pairs"))
+        # At most the template's length for each diagonal of the span.
+        .withColumn("matches", F.array_sort(F.flatten(F.collect_list(matches).over(span))))
+        .withColumn("covered", in_order(F.transform("matches", lambda match: -match["before"])) / F.col("n_pairs"))
         .where(F.col("covered") >= MIN_COVERED)
+        .withColumn("first_word", F.col("matches")[0]["at"])
     )
     return names.unionByName(bands.select(*names.columns))
 

@@ -27,8 +27,9 @@ from rotolink.llm.tables import groups, table
 CONTEXT_TOKENS = 4096
 SPACE = "▁"
 PRE_TOKEN = re.compile(" +[^ ]*")
-# Merged pre-tokens that a worker remembers before it starts afresh.
+# Merged pre-tokens that a worker remembers before it starts afresh, and the longest of them.
 REMEMBERED = 400_000
+REMEMBERED_CHARS = 40
 
 
 def whole_tokens(model: sentencepiece.SentencePieceProcessor) -> dict[str, int]:
@@ -64,7 +65,11 @@ def counter(model_file: bytes) -> Callable[[list[str]], list[int]]:
         rest = list(distinct - known.keys())
         merged = model.encode([word[1:] for word in rest], num_threads=1)
         known.update(zip(rest, map(len, merged)))
-        return [sum(map(known.__getitem__, words)) for words in found]
+        counts = [sum(map(known.__getitem__, words)) for words in found]
+        for word in rest:
+            if len(word) > REMEMBERED_CHARS:
+                del known[word]
+        return counts
 
     return count
 

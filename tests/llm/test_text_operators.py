@@ -183,3 +183,50 @@ def test_toxicity_learns_any_script_and_short_words(spark, plain, insult, gap):
 
 def test_letters_with_strokes_and_without_dots():
     assert toxicity.letters("Łódź ışık").tolist() == toxicity.letters("lodz isik").tolist()
+
+
+def test_notices_have_to_stand_in_order(spark):
+    """Made-up texts around a real notice: with small edits it counts, its word pairs in reverse order do not."""
+    from rotolink.llm.license_scan import NOTICES, scanned
+
+    notice = next(text for text, label in NOTICES.items() if label == "bsd").split()
+    pairs = list(zip(notice, notice[1:]))
+    texts = {
+        1: " ".join(["x"] * 7 + notice), 2: " ".join(notice[:9] + ["really", "really"] + notice[9:14] + notice[15:]),
+        3: " ".join(f"{a} {b}" for a, b in reversed(pairs)), 4: " filler words of all kinds between them ".join(f"{a} {b}" for a, b in pairs),
+        5: " ".join(notice[:8]), 6: None, 7: "",
+    }
+    docs = spark.createDataFrame([(i, text, 0) for i, text in texts.items()], "doc_id long, text string, row int")
+    labels = {row.doc_id: row.labels for row in scanned(docs).collect()}
+    assert labels == {1: "bsd", 2: "bsd", 3: "", 4: "", 5: "", 6: "", 7: ""}
+
+
+def test_longest_rising_sequence(spark):
+    from rotolink.llm.license_scan import in_order
+
+    rows = spark.createDataFrame([([3, 1, 2, 9, 4, 5],), ([5, 4, 3],), ([],), ([1, 1],)], "places array<int>")
+    assert [row[0] for row in rows.select(in_order(rows["places"])).collect()] == [4, 1, 0, 1]
+
+
+def test_long_words_are_counted_but_not_remembered():
+    import os
+
+    import sentencepiece
+
+    from rotolink.llm.token_counts import counter
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        count = counter(file.read())
+    texts = ["word " + "漢字" * 2000 + str(i) for i in range(5)]
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert count(texts) == count(texts) == [len(ids) for ids in model.encode(texts)]
+    known = next(cell.cell_contents for cell in count.__closure__ if isinstance(cell.cell_contents, dict) and " word" in cell.cell_contents)
+    assert max(map(len, known)) < 100
+
+
+def test_roles_that_look_like_the_template():
+    from rotolink.llm.chat_format import CHAT, escape, opening, read_turn
+
+    for role, text in [("user: x", "hi"), ("user", "x: hi"), ("a\\: ### b", " </turn> \\"), ("", ": ")]:
+        assert read_turn(opening(role) + escape(text) + CHAT.closing) == (role, text)
