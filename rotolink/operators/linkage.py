@@ -9,9 +9,9 @@ A roster name depends on the player alone, so each line copy is first given the
 player it links to: the mapped one, or the directory's players of that name.
 Slots are then read once and left-joined on ``(day_period, player_id)``.
 
-Scorecards and audits need no slot columns until the end.  They link distinct
-*player-days* instead, of which there are at most players x days however many
-leagues there are, and join the slots to the totals.
+Scorecards sum the lines of each player and day first, so the slots meet one row
+per *player-day*.  Audits link distinct player-days of the slots, of which there
+are at most players x days however many leagues there are.
 """
 
 from __future__ import annotations

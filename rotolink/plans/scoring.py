@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rotolink.operators import scorecards as sc
 from rotolink.operators.calendar import day_to_week
