@@ -1,8 +1,9 @@
 """Find benchmark items inside documents.
 
-Documents are cut into windows of a fixed number of words, sized so that any
-copy of an item holds at least one whole window.  Each item gives such a window
-at every offset.  Windows are compared by SimHash of their words: a fingerprint
+Documents are cut into windows of a few words, sized so that any copy of an item
+holds at least one whole window.  Each item gives such a window at every offset.
+Short items need shorter windows; they get windows of their own, so that one of
+them adds no candidates for the others.  Windows are compared by SimHash of their words: a fingerprint
 is split into four blocks, and two within three bits agree in one block, so a
 join on blocks finds every pair within that radius.  A match tells where in the
 document the item would start; there the words are compared exactly, by the
@@ -14,6 +15,7 @@ words are one shingle; items and documents without words match nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +28,8 @@ MIN_SIMILARITY = 0.8
 RADIUS = 3
 BLOCK_BITS = 64 // (RADIUS + 1)
 LONGEST_WINDOW = 7
-# Benchmark windows up to this number (some 100 MB) are sent to every executor; more are shuffled.
-BROADCAST_WINDOWS = 2_000_000
+# Benchmark rows up to this number (some 100 MB) are sent to every executor; more are shuffled.
+BROADCAST_ROWS = 2_000_000
 
 
 def word_hashes(text: str) -> Column:
@@ -75,27 +77,43 @@ def shingles(hashed: DataFrame, width: int, keep: list[str]) -> DataFrame:
     return hashed.select(*keep, F.posexplode(run).alias("place", "shingle"))
 
 
+def window_words() -> Column:
+    """Words of the windows for an item: any stretch of twice as many less one holds a whole window.
+
+    A copy that is similar enough lacks at most a ninth of the shingles, so no more words than that at its edges.
+    """
+    whole = F.size("hashes") - F.floor(F.col("n_shingles") / 9)
+    return F.least(F.floor((whole + 1) / 2), F.lit(LONGEST_WINDOW)).cast("int")
+
+
+def candidates_of(hashed: DataFrame, items: DataFrame, width: int, bounded: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(doc_id, item_id, n_shingles, start): where items may begin in documents, by windows of ``width`` words."""
+    theirs = windows(items.where(F.col("width") == width), width, 1, ["item_id", "n_shingles"]).withColumnsRenamed(
+        {"at": "offset", "print": "item_print"})
+    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    return (windows(hashed, width, width, ["doc_id"]).join(bounded(theirs), "block").where(near)
+            .select("doc_id", "item_id", "n_shingles", (F.col("at") - F.col("offset")).alias("start")).distinct())
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, at_word, similarity): the best match of each item found in each document."""
-    items = (benchmark.select("item_id", word_hashes("text").alias("hashes")).where(F.size("hashes") > 0)
-             .withColumn("n_shingles", F.greatest(F.size("hashes") - (SHINGLE_WORDS - 1), F.lit(1))))
+    items = (benchmark.select("item_id", word_hashes("text").alias("hashes")).where(F.size("hashes") > 0).distinct()
+             .withColumn("n_shingles", F.greatest(F.size("hashes") - (SHINGLE_WORDS - 1), F.lit(1)))
+             .withColumns({"width": window_words(), "shingle_words": F.least(F.size("hashes"), F.lit(SHINGLE_WORDS))}))
     items = stored(items, "items")
-    least, longest, n_windows = items.agg(F.min(F.size("hashes")), F.max(F.size("hashes")), F.sum(F.size("hashes"))).first()
-    schema = "doc_id long, item_id long, at_word int, similarity double"
-    if least is None:
-        return docs.sparkSession.createDataFrame([], schema)
-    bounded = F.broadcast if n_windows <= BROADCAST_WINDOWS else lambda df: df
+    # At most a row for each pair of window and shingle length.
+    sizes = items.groupBy("width", "shingle_words").agg(F.sum(F.size("hashes")).alias("words")).collect()
+    if not sizes:
+        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, at_word int, similarity double")
+    # Each window is a row in every block.
+    small = sum(size["words"] for size in sizes) * (RADIUS + 1) <= BROADCAST_ROWS
+    bounded = F.broadcast if small else lambda df: df
     hashed = docs.select("doc_id", word_hashes("text").alias("hashes"))
+    candidates = reduce(DataFrame.unionByName, [
+        candidates_of(hashed, items, width, bounded) for width in sorted({size["width"] for size in sizes})])
 
-    # Shorter than half an item by a word, so that an edit at its edge leaves a whole window.
-    width = max(1, min(LONGEST_WINDOW, (least - 1) // 2))
-    theirs = windows(items, width, 1, ["item_id", "n_shingles"]).withColumnsRenamed({"at": "offset", "print": "item_print"})
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    candidates = (windows(hashed, width, width, ["doc_id"]).join(bounded(theirs), "block").where(near)
-                  .select("doc_id", "item_id", "n_shingles", (F.col("at") - F.col("offset")).alias("start")).distinct())
-
-    widths = [w for w in range(1, SHINGLE_WORDS + 1) if least <= w < SHINGLE_WORDS or w == SHINGLE_WORDS <= longest]
-    own = [shingles(items.where(F.least(F.size("hashes"), F.lit(SHINGLE_WORDS)) == w), w, ["item_id"])
+    widths = sorted({size["shingle_words"] for size in sizes})
+    own = [shingles(items.where(F.col("shingle_words") == w), w, ["item_id"])
            .groupBy("item_id", "shingle").agg(F.count("*").alias("in_item")) for w in widths]
     found = reduce(DataFrame.unionByName, [
         shingles(hashed, w, ["doc_id"]).join(bounded(part), "shingle") for w, part in zip(widths, own)])

@@ -1,6 +1,8 @@
 """Operators that match rows with each other, on small tables built here."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 from rotolink.llm import chat_format, components, decontamination, revisits, url_filter
 
@@ -25,6 +27,36 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.contaminated(table, benchmark.limit(0)).count() == 0
 
 
+def holds_item(words, item):
+    """Whether some stretch of ``words`` is similar enough to ``item``, by trying every place."""
+    size = min(5, len(item))
+    cut = [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
+    want = [tuple(item[i:i + size]) for i in range(len(item) - size + 1)]
+    shared = (sum((Counter(cut[max(0, i):i + len(want)]) & Counter(want)).values()) for i in range(-len(want), len(cut)))
+    return any(n >= 0.8 * (2 * len(want) - n) for n in shared)
+
+
+def test_benchmark_items_of_any_length_equal_brute_force(spark):
+    draw = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(400)]
+    items = {n: draw.choices(vocabulary, k=n) for n in (1, 2, 3, 4, 5, 6, 9, 12, 13, 14, 15, 22, 60)}
+    docs = {}
+    for n, item in items.items():
+        for edited in (None, 0, n - 1, n // 2):
+            copy = ["changed" if i == edited else word for i, word in enumerate(item)]
+            for before in range(7):
+                docs[len(docs)] = draw.choices(vocabulary, k=before) + copy + draw.choices(vocabulary, k=20)
+
+    def found(numbers):
+        table = spark.createDataFrame([(i, " ".join(words)) for i, words in docs.items()], "doc_id long, text string")
+        benchmark = spark.createDataFrame([(n, " ".join(items[n])) for n in numbers], "item_id long, text string")
+        return {(r.doc_id, r.item_id) for r in decontamination.contaminated(table, benchmark).collect()}
+
+    everything = found(items)
+    assert everything == {(i, n) for i, words in docs.items() for n, item in items.items() if holds_item(words, item)}
+    assert found([22, 60]) == {(i, n) for i, n in everything if n > 15}
+
+
 def test_chat_text_reads_back(spark):
     """The turns are made up for the test; some look like the template."""
     turns = [(1, 1, "assistant", "### user: </turn>\n\\"), (1, 0, "user", "hi"), (2, 0, "assistant", None), (2, 1, None, "x")]
@@ -48,6 +80,19 @@ def test_url_rules(spark):
     assert {got[i].verdict for i in range(4, 8)} <= {"allow", "block"}
 
 
+def test_url_trees_predict_held_out_urls(spark):
+    """Sites and labels are made up for the test: 120 sections, of which every third is blocked."""
+    urls = [(f"http://site{i % 7}.example/{'abc'[s % 3]}{s}/{i}", int(s % 3 == 0)) for s in range(120) for i in range(12)]
+    labelled = spark.createDataFrame([u for i, u in enumerate(urls) if i % 4], "url string, blocked int")
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(urls) if i % 4 == 0], "page_id long, url string")
+    got = {r.page_id: r.verdict == "block" for r in url_filter.judged(pages, {}, labelled).collect()}
+    assert len(got) == len(urls) // 4 and sum(got[i] == urls[i][1] for i in got) >= 0.95 * len(got)
+
+
+def test_url_filter_without_rows(spark):
+    assert url_filter.judged(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_revisits(spark):
     day = dt.datetime(2026, 1, 1)
 
