@@ -37,7 +37,8 @@ from rotolink.llm.bpe import TreeEncoder
 from rotolink.llm.tables import stored, table
 from rotolink.llm.word_windows import Words, slices
 
-BLOCK_BYTES = 8_000_000
+# A worker holds some 100 bytes for each byte of a block.
+BLOCK_BYTES = 2_000_000
 # Bytes that can end a blank character; a space behind one may belong to the same token.
 MAYBE_BLANK = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 ALIGNED = ("doc_id long, block long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -116,13 +117,18 @@ def last_of_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray,
 
 
 def words(texts: pa.BinaryArray) -> Words:
-    """Parts of texts that both tokenizers encode on their own: each begins with a space behind another character."""
+    """Parts of texts that both tokenizers encode on their own: each begins with a space behind another character.
+
+    A single space at the end of a text stays with the word before it, as the second tokenizer gives no piece for it alone.
+    """
     offsets = np.frombuffer(texts.buffers()[1], "i4")[texts.offset:texts.offset + len(texts) + 1].astype("i8")
     data = np.frombuffer(texts.buffers()[2] or b"", "u1")[offsets[0]:offsets[-1]]
     offsets -= offsets[0]
     cut = data == 32
     cut[1:] &= ~MAYBE_BLANK[data[:-1]]
-    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    filled = np.diff(offsets) > 0
+    cut[offsets[1:][filled] - 1] = False
+    cut[offsets[:-1][filled]] = True
     starts = np.flatnonzero(cut)
     return Words(data, starts, np.append(starts[1:], len(data))[:len(starts)], np.diff(np.searchsorted(starts, offsets)))
 
