@@ -198,3 +198,11 @@ def test_linked_rows_read_the_slots_once(spark, root):
     for linked in (jobs.linked_batting, jobs.linked_pitching):
         plan = linked(spark, root)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet [league_id") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.enriched_rosters, jobs.active_slots_by_role, jobs.linked_batting, jobs.linked_pitching])
+def test_slots_are_moved_whole_snapshots_or_player_days_at_a_time(spark, data_dir, job):
+    """Slots dealt out one by one are merged in every task first, to no use, and compress badly."""
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("day_period" in line for line in moves) and not any("slot_no" in line for line in moves)
