@@ -71,10 +71,10 @@ def roster_fetch_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Team snapshots landed more than once."""
-    slots = Inputs(spark, root).roster_slots
-    copies = slots.groupBy(*slots.columns).agg(F.count(F.lit(1)).alias("n"))
+    slots = Inputs(spark, root).roster_slots.select(*SLOT_KEY)
+    copies = slots.repartition(*roster_ops.SNAPSHOT).groupBy(*SLOT_KEY).agg(F.count(F.lit(1)).alias("n"))
     return (
-        copies.groupBy("league_id", "day_period", "team_id")
+        copies.groupBy(*roster_ops.SNAPSHOT)
         .agg(F.max("n").alias("copies"), F.countDistinct("slot_no").alias("slots"))
         .where(F.col("copies") > 1)
     )

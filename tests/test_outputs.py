@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotolink import schemas
-from rotolink.plans import export, jobs, upsert
+from rotolink.plans import audits, export, jobs, upsert
 from rotolink.plans.inputs import Inputs
 from rotolink.plans.linked import Scope, linked_batting_rows, scope_for
 from rotolink.sources import landed
@@ -200,9 +200,18 @@ def test_linked_rows_read_the_slots_once(spark, root):
         assert plan.count("FileScan parquet [league_id") == 1
 
 
-@pytest.mark.parametrize("job", [jobs.enriched_rosters, jobs.active_slots_by_role, jobs.linked_batting, jobs.linked_pitching])
+@pytest.mark.parametrize("job", [jobs.enriched_rosters, jobs.active_slots_by_role, jobs.linked_batting, jobs.linked_pitching,
+                                 audits.repeated_snapshots])
 def test_slots_are_moved_whole_snapshots_or_player_days_at_a_time(spark, data_dir, job):
     """Slots dealt out one by one are merged in every task first, to no use, and compress badly."""
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert any("day_period" in line for line in moves) and not any("slot_no" in line for line in moves)
+
+
+def test_repeated_snapshots_counts_copies(spark, tmp_path):
+    """Of team ``a``, one slot landed three times and one twice on the first day."""
+    rows = [("l", day, team, slot, f"p{slot}", None, "ACTIVE", dt.datetime(2024, 4, 1))
+            for team, day, times in (("a", 1, (3, 2)), ("a", 2, (1, 1)), ("b", 1, (1, 1))) for slot, n in enumerate(times) for _ in range(n)]
+    spark.createDataFrame(rows, schemas.ROSTER_SLOTS).write.parquet(f"{tmp_path}/roster_slots.parquet")
+    assert [tuple(row) for row in audits.repeated_snapshots(spark, str(tmp_path)).collect()] == [("l", 1, "a", 3, 2)]
