@@ -14,13 +14,18 @@ TEAM_WEEK = ["week_period", "league_id", "team_id"]
 
 def weekly_rosters(inputs: Inputs) -> DataFrame:
     """(week_period, league_id, team_id, player_id, started) of each team's last roster in each week."""
-    slots = (inputs.roster_slots.select("league_id", "team_id", "day_period", "player_id", is_active().alias("started"))
+    # Twice the day period, and one more if the player started.
+    day = 2 * F.col("day_period").cast("long") + F.coalesce(is_active(), F.lit(False)).cast("int")
+    slots = (inputs.roster_slots.select("league_id", "team_id", "day_period", "player_id", day.alias("day"))
              .join(inputs.teams.select("league_id", "team_id"), ["league_id", "team_id"], "left_semi")
              .join(day_to_week(inputs.calendar), "day_period"))
-    # The days of a player come down to the last one before teams are compared.
-    last = slots.groupBy(*TEAM_WEEK, "player_id").agg(F.max(F.struct("day_period", "started")).alias("last"))
-    latest = F.max("last.day_period").over(Window.partitionBy(*TEAM_WEEK))
-    return last.withColumn("latest", latest).where("last.day_period = latest").select(*TEAM_WEEK, "player_id", "last.started")
+    # The slots of a team's week are moved once, and the days of a player come down to the last one before teams are compared.
+    last = (slots.select(*TEAM_WEEK, "player_id", "day").repartition(*TEAM_WEEK)
+            .groupBy(*TEAM_WEEK, "player_id").agg(F.max("day").alias("last")))
+    last_day = F.shiftright("last", 1)
+    latest = F.max(last_day).over(Window.partitionBy(*TEAM_WEEK))
+    return last.withColumn("latest", latest).where(last_day == F.col("latest")).select(
+        *TEAM_WEEK, "player_id", (F.col("last") % 2 != 0).alias("started"))
 
 
 def player_ownership(spark: SparkSession, root: str) -> DataFrame:

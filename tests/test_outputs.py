@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotolink import schemas
-from rotolink.plans import audits, export, jobs, upsert
+from rotolink.plans import audits, export, jobs, ownership, upsert
 from rotolink.plans.inputs import Inputs
 from rotolink.plans.linked import Scope, linked_batting_rows, scope_for
 from rotolink.sources import landed
@@ -215,3 +215,9 @@ def test_repeated_snapshots_counts_copies(spark, tmp_path):
             for team, day, times in (("a", 1, (3, 2)), ("a", 2, (1, 1)), ("b", 1, (1, 1))) for slot, n in enumerate(times) for _ in range(n)]
     spark.createDataFrame(rows, schemas.ROSTER_SLOTS).write.parquet(f"{tmp_path}/roster_slots.parquet")
     assert [tuple(row) for row in audits.repeated_snapshots(spark, str(tmp_path)).collect()] == [("l", 1, "a", 3, 2)]
+
+
+def test_ownership_moves_a_teams_week_once(spark, data_dir):
+    plan = ownership.player_ownership(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("team_id" in line and "player_id" in line for line in moves) and "SortAggregate" not in plan
