@@ -7,40 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from rotolink.operators import scorecards as sc
 from rotolink.operators.calendar import day_to_week
 from rotolink.plans.inputs import Inputs
-from rotolink.plans.linked import (
-    Scope, batting_copies, pitching_copies, role_team_slots, scope_for,
-)
-
-KINDS = {"batting": "batter", "pitching": "pitcher"}
-
-
-def _slots_and_lines(inputs: Inputs, scope: Scope, kind: str):
-    slots = role_team_slots(inputs, scope, KINDS[kind])
-    lines = batting_copies(inputs, scope) if kind == "batting" else pitching_copies(inputs, scope)
-    return slots, lines
-
-
-def _season_slots(inputs: Inputs, slots: DataFrame, by: str | None) -> DataFrame:
-    """Slots of calendar day periods, with ``week_period`` when grouping by week."""
-    if by == "week_period":
-        return slots.join(day_to_week(inputs.calendar), "day_period", "inner")
-    days = inputs.calendar.select("day_period").distinct()
-    return slots.join(days, "day_period", "left_semi")
+from rotolink.plans.linked import Scope, scope_for, team_days
 
 
 def period_totals(spark: SparkSession, root: str, kind: str, period_type: str = "week",
                   period: int | None = None) -> DataFrame:
     inputs = Inputs(spark, root)
-    slots, lines = _slots_and_lines(inputs, scope_for(inputs, period_type, period), kind)
-    return sc.team_totals(slots, lines, inputs.players, kind, by=[])
+    return sc.team_totals(team_days(inputs, scope_for(inputs, period_type, period), kind), inputs.teams, by=[])
 
 
 def season_totals(spark: SparkSession, root: str, kind: str, by: str | None) -> DataFrame:
-    """Totals over the whole season, per team and optionally per week or day period."""
+    """Totals over the calendar's day periods, per team and optionally per week or day period."""
     inputs = Inputs(spark, root)
-    slots, lines = _slots_and_lines(inputs, Scope(), kind)
-    group = [by] if by else []
-    return sc.team_totals(_season_slots(inputs, slots, by), lines, inputs.players, kind, by=group)
+    days = team_days(inputs, Scope(), kind).join(day_to_week(inputs.calendar), "day_period")
+    return sc.team_totals(days, inputs.teams, by=[by] if by else [])
 
 
 def _card(kind: str, totals: DataFrame, by: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotolink import schemas
-from rotolink.plans import audits, export, jobs, ownership, upsert
+from rotolink.plans import audits, export, jobs, ownership, scoring, upsert
 from rotolink.plans.inputs import Inputs
 from rotolink.plans.linked import Scope, linked_batting_rows, scope_for
 from rotolink.sources import landed
@@ -206,7 +206,7 @@ def test_slots_are_moved_whole_snapshots_or_player_days_at_a_time(spark, data_di
     """Slots dealt out one by one are merged in every task first, to no use, and compress badly."""
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert any("day_period" in line for line in moves) and not any("slot_no" in line for line in moves)
+    assert any("team_id" in line for line in moves) and not any("slot_no" in line for line in moves)
 
 
 def test_repeated_snapshots_counts_copies(spark, tmp_path):
@@ -221,3 +221,31 @@ def test_ownership_moves_a_teams_week_once(spark, data_dir):
     plan = ownership.player_ownership(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert not any("team_id" in line and "player_id" in line for line in moves) and "SortAggregate" not in plan
+
+
+def _slot_moves(df) -> int:
+    """How often the plan moves slots, or what becomes of them, between their scan and the result."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [next((i for i, c in enumerate(line) if c.isalnum()), 0) for line in lines]
+    counts = []
+    for at, line in enumerate(lines):
+        if "FileScan parquet [league_id" in line:
+            level, moves = depth[at], 0
+            for above in range(at - 1, -1, -1):
+                if depth[above] < level:
+                    level, moves = depth[above], moves + ("Exchange" in lines[above])
+            counts.append(moves)
+    return max(counts)
+
+
+@pytest.mark.parametrize("job, most", [
+    (scoring.weekly_batting_scorecards, 3),
+    (jobs.linked_batting, 2),
+])
+def test_slots_are_not_moved_again_for_teams_and_players(spark, data_dir, job, most):
+    """Also with more teams and players than Spark broadcasts."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _slot_moves(job(spark, f"{data_dir}/sf0.001")) <= most
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
