@@ -242,6 +242,7 @@ def _slot_moves(df) -> int:
     (scoring.weekly_batting_scorecards, 4),
     (audits.linked_slot_partition_check, 3),
     (scoring.daily_batting_scorecards, 3),
+    (scoring.season_batting_scorecards, 3),
     (jobs.linked_batting, 2),
 ])
 def test_slots_are_not_moved_again_for_teams_and_players(spark, data_dir, job, most):
