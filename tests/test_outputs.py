@@ -244,6 +244,7 @@ def _slot_moves(df) -> int:
     (scoring.daily_batting_scorecards, 3),
     (scoring.season_batting_scorecards, 3),
     (jobs.active_slots_by_role, 1),
+    (audits.unlinked_active_slots, 2),
     (jobs.linked_batting, 2),
 ])
 def test_slots_are_not_moved_again_for_teams_and_players(spark, data_dir, job, most):
