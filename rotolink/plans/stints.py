@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rotolink.operators.linkage import spread
 from rotolink.operators.rosters import is_active
 from rotolink.plans.inputs import Inputs
 
@@ -27,21 +28,32 @@ SELECT league_id, team_id, player_id, min(day_period) AS first_day_period, max(d
 FROM numbered GROUP BY league_id, team_id, player_id, stint"""
 
 
+def _day() -> Column:
+    # A snapshot without a day comes before all others.
+    return F.coalesce("day_period", F.lit(-2**31))
+
+
+def snapshot_days(slots: DataFrame, teams: DataFrame) -> DataFrame:
+    """The sorted days of each listed team's snapshots, and the latest of them."""
+    days = slots.select(*TEAM, "day_period").distinct().join(teams.select(*TEAM).distinct(), TEAM, "left_semi")
+    return days.groupBy(*TEAM).agg(F.array_sort(F.collect_list(_day())).alias("snapshots"), F.max("day_period").alias("latest"))
+
+
 def stints(slots: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per unbroken run of a team's snapshots that hold a player.
 
     A day without a snapshot of the team neither ends a run nor counts in it.  Within a run, the number of the snapshot
-    and the player's own count of snapshots grow together, so their difference names the run.  All steps work within one
-    team, whose rows are moved once.
+    and the player's own count of snapshots grow together, so their difference names the run.  Slots are moved once, by
+    team, next to the team's list of snapshots, and sorted once, by player and day, for all that follows.
     """
-    held = (slots.select(*TEAM, "day_period", "player_id", is_active().cast("int").alias("active"))
-            .join(teams.select(*TEAM).distinct(), TEAM, "left_semi").repartition(*TEAM)
-            .groupBy(*TEAM, "day_period", "player_id").agg(F.max("active").alias("active")))
-    team = Window.partitionBy(*TEAM)
-    snapshot = F.dense_rank().over(team.orderBy("day_period"))
-    nth = F.row_number().over(Window.partitionBy(*TEAM, "player_id").orderBy("day_period"))
-    return (held.withColumn("latest", F.max("day_period").over(team)).withColumn("snapshot", snapshot)
-            .withColumn("run", F.col("snapshot") - nth)
+    known = snapshot_days(slots, teams).hint("shuffle_hash")
+    held = spread(slots.select(*TEAM, "day_period", "player_id", is_active().cast("int").alias("active")), *TEAM).join(
+        known, TEAM).withColumn("snapshot", F.array_position("snapshots", _day())).drop("snapshots")
+    player = Window.partitionBy(*TEAM, "player_id")
+    # Of a day's slots with the player, the first is an active one if there is any.
+    copy = F.lag("snapshot").over(player.orderBy("snapshot", F.desc("active"))).eqNullSafe(F.col("snapshot"))
+    nth = F.row_number().over(player.orderBy("snapshot"))
+    return (held.withColumn("copy", copy).where("NOT copy").withColumn("run", F.col("snapshot") - nth)
             .groupBy(*TEAM, "player_id", "run").agg(
                 F.min("day_period").alias("first_day_period"), F.max("day_period").alias("last_day_period"),
                 F.count("*").alias("days"), F.sum("active").alias("active_days"),

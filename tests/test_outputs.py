@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotolink import schemas
-from rotolink.plans import audits, export, jobs, ownership, scoring, upsert
+from rotolink.plans import audits, export, jobs, ownership, scoring, stints, upsert
 from rotolink.plans.inputs import Inputs
 from rotolink.plans.linked import Scope, linked_batting_rows, scope_for
 from rotolink.sources import landed
@@ -254,3 +254,9 @@ def test_slots_are_not_moved_again_for_teams_and_players(spark, data_dir, job, m
         assert _slot_moves(job(spark, f"{data_dir}/sf0.001")) <= most
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stints_sort_the_slots_once(spark, data_dir):
+    """Every further sort holds all slots of a task in memory again."""
+    plan = stints.roster_stints(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Sort [") == 1
