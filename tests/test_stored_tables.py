@@ -74,3 +74,12 @@ def test_weekly_merge_returns_the_stored_cards(spark, data_dir, tmp_path):
     stored = upsert.merge_weekly_scorecards(spark, root, *tables, [4, 5])
     want = upsert.weekly_scorecards_for(spark, root, [3, 4, 5], "batting")
     assert normalise(stored.collect()) == normalise(want.collect())
+
+
+def test_season_export_is_compressed(spark, tmp_path):
+    root, bat, pitch = (str(tmp_path / name) for name in ("in", "bat", "pitch"))
+    land(spark, root)
+    export.season_backfill_export(spark, root, bat, pitch)
+    for path in (bat, pitch):
+        files = [file.read_bytes()[:2] for file in (tmp_path / path).rglob("part-*")]
+        assert files and set(files) == {b"\x1f\x8b"}
