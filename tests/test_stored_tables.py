@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rotolink.plans import export, upsert
+from rotolink import schemas
+from rotolink.plans import export, ingest, jobs, upsert
 from rotolink.plans.scoring import season_totals
-from rotolink.plans.versions import published, read_published, replace_partitions
+from rotolink.plans.versions import SHARES, published, read_published, replace_partitions
 from tests.compare import normalise
 from tests.golden import land
 
@@ -76,6 +77,24 @@ def test_weekly_merge_returns_the_stored_cards(spark, data_dir, tmp_path):
     assert normalise(stored.collect()) == normalise(want.collect())
 
 
+def test_folders_do_not_grow_with_the_leagues(spark, tmp_path):
+    """Made-up slots of 60 leagues on one day: stored in at most as many folders as there are shares."""
+    root = str(tmp_path / "in")
+    land(spark, root)
+    for table, schema in (("teams", schemas.TEAMS), ("roster_slots", schemas.ROSTER_SLOTS)):
+        rows = spark.read.parquet(f"{root}/{table}.parquet").crossJoin(spark.range(60)).withColumns(
+            {c: F.concat(c, F.col("id").cast("string")) for c in ("league_id", "team_id")}).drop("id")
+        spark.createDataFrame(rows.collect(), schema).write.mode("overwrite").parquet(f"{root}/{table}.parquet")
+    slots = spark.read.parquet(f"{root}/roster_slots.parquet")
+    pairs = slots.select("league_id", "day_period").distinct()
+    days = pairs.select("day_period").distinct().count()
+    assert ingest.ingest_rosters(spark, root, str(tmp_path / "out")).table.count() == slots.distinct().count()
+    stored = upsert.refresh_linked_batting(spark, root, str(tmp_path / "linked"), pairs)
+    assert normalise(stored.collect()) == normalise(jobs.linked_batting(spark, root).collect())
+    for base in (tmp_path / "out" / "slots", tmp_path / "linked" / "rows"):
+        assert 0 < len({file.parent for file in base.rglob("*.parquet")}) <= SHARES * days
+
+
 def test_season_export_is_compressed(spark, tmp_path):
     root, bat, pitch = (str(tmp_path / name) for name in ("in", "bat", "pitch"))
     land(spark, root)
