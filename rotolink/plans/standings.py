@@ -7,9 +7,10 @@ teams always add up to N (N + 1) / 2.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rotolink.operators.linkage import spread
 from rotolink.plans.duckdb_sql import WEEKLY_BATTING_SCORECARDS_SQL, WEEKLY_PITCHING_SCORECARDS_SQL
 from rotolink.plans.scoring import weekly_batting_scorecards, weekly_pitching_scorecards
 
@@ -33,27 +34,27 @@ def merit(category: str) -> Column:
     return F.coalesce(-value if category in LOWER_IS_BETTER else value, F.lit(float("-inf")))
 
 
+def points(category: str, week: WindowSpec) -> Column:
+    """One, plus the teams of the week with less merit, plus half of the others with the same."""
+    ranked = week.orderBy(category)
+    equal = F.count("*").over(ranked.rangeBetween(Window.currentRow, Window.currentRow))
+    return F.rank().over(ranked) + (equal - 1) / 2
+
+
 def standings(batting: DataFrame, pitching: DataFrame) -> DataFrame:
     """Points per category, their sum and the place of every team in its league and week.
 
-    Takes weekly scorecards; a team that is missing from one has no values there.  Teams are first counted by value.  So
-    the order of a large league is settled on its distinct values, in each category and week by itself.
+    Takes weekly scorecards; a team that is missing from one has no values there.  The cards are moved once, by league and
+    week, and all categories are settled where they land.
     """
     cards = batting.join(pitching.withColumnRenamed("team_name", "_name"), TEAM_WEEK, "full").withColumn(
         "team_name", F.coalesce("team_name", "_name"))
-    merits = cards.select(*TEAM_WEEK, "team_name", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("category"), merit(c).alias("merit")) for c in CATEGORIES])).alias("of")).select(
-            *TEAM_WEEK, "team_name", "of.category", "of.merit")
-    value = [*LEAGUE_WEEK, "category", "merit"]
-    worse = Window.partitionBy(*LEAGUE_WEEK, "category").orderBy("merit").rowsBetween(Window.unboundedPreceding, -1)
-    points = (merits.groupBy(*value).agg(F.count("*").alias("equal"))
-              .select(*value, (1 + F.coalesce(F.sum("equal").over(worse), F.lit(0)) + (F.col("equal") - 1) / 2).alias("points")))
-    teams = merits.join(points, value).groupBy(*TEAM_WEEK, "team_name").agg(
-        *[F.max(F.when(F.col("category") == c, F.col("points"))).alias(f"{c}_points") for c in CATEGORIES],
-        F.sum("points").alias("total_points"))
-    place = F.rank().over(Window.partitionBy(*LEAGUE_WEEK).orderBy(F.desc("total_points")))
+    merits = spread(cards.select(*TEAM_WEEK, "team_name", *[merit(c).alias(c) for c in CATEGORIES]), *LEAGUE_WEEK)
+    week = Window.partitionBy(*LEAGUE_WEEK)
+    teams = merits.select(*TEAM_WEEK, "team_name", *[points(c, week).alias(f"{c}_points") for c in CATEGORIES]).withColumn(
+        "total_points", sum((F.col(f"{c}_points") for c in CATEGORIES), F.lit(0.0)))
     return teams.select("league_id", "team_id", "team_name", "week_period", *[f"{c}_points" for c in CATEGORIES],
-                        "total_points", place.alias("place"))
+                        "total_points", F.rank().over(week.orderBy(F.desc("total_points"))).alias("place"))
 
 
 def weekly_standings(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotolink import schemas
-from rotolink.plans import audits, export, jobs, ownership, scoring, stints, upsert
+from rotolink.plans import audits, export, jobs, ownership, scoring, standings, stints, upsert
 from rotolink.plans.inputs import Inputs
 from rotolink.plans.linked import Scope, linked_batting_rows, scope_for
 from rotolink.sources import landed
@@ -260,3 +260,17 @@ def test_stints_sort_the_slots_once(spark, data_dir):
     """Every further sort holds all slots of a task in memory again."""
     plan = stints.roster_stints(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count(" Sort [") == 1
+
+
+def test_standings_move_the_cards_once(spark):
+    """Made-up cards of three teams: two share the best runs, and the cards only meet and are then dealt by league and week."""
+    team = "league_id STRING, team_id STRING, team_name STRING, week_period INT, "
+    batting, pitching = standings.CATEGORIES[:8], standings.CATEGORIES[8:]
+    cards = [spark.createDataFrame(
+        [("l", name, name, 1, runs, *[1.0] * (len(kind) - 1)) for name, runs in (("a", 2.0), ("b", 2.0), ("c", None))],
+        team + ", ".join(f"{c} DOUBLE" for c in kind)) for kind in (batting, pitching)]
+    table = standings.standings(*cards)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert sorted((r.team_id, r.R_points, r.K_points, r.ERA_points, r.total_points, r.place) for r in table.collect()) == [
+        ("a", 2.5, 2.5, 2.0, 33.0, 1), ("b", 2.5, 2.5, 2.0, 33.0, 1), ("c", 1.0, 1.0, 2.0, 30.0, 3)]
